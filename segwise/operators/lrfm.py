@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from segwise.functions.dates import whole_days
 
-ONE_DAY = F.expr("INTERVAL 1 DAY")
+def _one_day():
+    return F.expr("INTERVAL 1 DAY")
 
 
 def _per_customer(tx: DataFrame, keys: list[str], carry: dict[str, str]) -> DataFrame:
@@ -80,7 +81,7 @@ def lrfm(
     # on the group key.  AQE broadcasts it at run time when it is small and
     # splits a hot group's partition when it is not.
     per_group = per_customer.groupBy(*ref_keys).agg(
-        (F.max("last_ts") + ONE_DAY).alias("_reference"),
+        (F.max("last_ts") + _one_day()).alias("_reference"),
         *[F.expr(f"{agg}({c})").alias(c) for c, agg in carry.items()],
     )
     joined = per_customer.drop(*carry).join(per_group, ref_keys)

@@ -43,6 +43,11 @@ def _color(cluster: Column) -> Column:
     return expr
 
 
+def _exact(col: str) -> Column:
+    """A double as an exact decimal, so sums (and their rounding) do not depend on row order."""
+    return F.col(col).cast("decimal(30,8)")
+
+
 def segment_distribution(population: DataFrame) -> DataFrame:
     """Count and mean R, F, M (2 places) per tenant, cluster and segment, plus one all-customers row per tenant."""
     grouped = population.groupingSets(
@@ -50,9 +55,7 @@ def segment_distribution(population: DataFrame) -> DataFrame:
     ).agg(
         F.grouping_id().alias("_g"),
         F.count(F.lit(1)).alias("customers"),
-        F.avg("recency").alias("r"),
-        F.avg("frequency").alias("f"),
-        F.avg("monetary").alias("m"),
+        *[F.avg(_exact(c)).alias(a) for c, a in (("recency", "r"), ("frequency", "f"), ("monetary", "m"))],
     )
     overall = F.col("_g") != F.lit(0)
     return grouped.select(
@@ -61,9 +64,9 @@ def segment_distribution(population: DataFrame) -> DataFrame:
         F.when(overall, F.lit(None).cast("int")).otherwise(F.col("cluster")).alias("cluster"),
         F.when(overall, F.lit(OVERALL_NAME)).otherwise(F.col("segment")).alias("segment_name"),
         "customers",
-        F.round("r", 2).alias("avg_recency"),
-        F.round("f", 2).alias("avg_frequency"),
-        F.round("m", 2).alias("avg_monetary"),
+        F.round("r", 2).cast("double").alias("avg_recency"),
+        F.round("f", 2).cast("double").alias("avg_frequency"),
+        F.round("m", 2).cast("double").alias("avg_monetary"),
         F.when(overall, F.lit(OVERALL_COLOR)).otherwise(_color(F.col("cluster"))).alias("color"),
         F.when(overall, F.lit(OVERALL_DESCRIPTION))
         .otherwise(F.format_string(SEGMENT_DESCRIPTION, F.col("segment")))
