@@ -46,6 +46,13 @@ def memberships(distances: Sequence[Column], m: float) -> list[Column]:
     return [r / total for r in ratios]
 
 
+def membership_from_distances(distances: Column, m: float) -> Column:
+    """Membership array from a distance array: (d_min/d_i)^p normalised to sum 1, p = 2/(m-1)."""
+    p = 2.0 / (m - 1.0)
+    ratios = F.transform(distances, lambda d: F.pow(F.array_min(distances) / d, F.lit(p)))
+    return F.transform(ratios, lambda r: r / F.aggregate(ratios, F.lit(0.0), lambda acc, t: acc + t))
+
+
 def argmax_cluster(membership_array: Column) -> Column:
     """Zero-based index of the largest membership; the lowest index wins ties."""
     return (F.array_position(membership_array, F.array_max(membership_array)) - 1).cast("int")

@@ -84,9 +84,11 @@ def rank_promotions(scored: DataFrame, model: SegmentationModel, id_col: str = "
                 term = F.col("membership")[i]
                 score = term if score is None else score + term
         entries.append(F.struct((-score).alias("neg"), F.lit(key).alias("key"), score.alias("score")))
-    rows = scored.filter(F.col("cluster").isNotNull())
+    # Unscored rows (null cluster) have null scores; they are dropped after the explode so
+    # the filter is not pushed below (and copied into) the scoring projection.
+    rows = scored
     if not entries:
-        return rows.select(
+        return rows.filter(F.col("cluster").isNotNull()).select(
             id_col,
             F.lit(None).cast("string").alias("promo_key"),
             F.lit(None).cast("double").alias("score"),
@@ -94,7 +96,7 @@ def rank_promotions(scored: DataFrame, model: SegmentationModel, id_col: str = "
             F.lit(None).cast("int").alias("rank"),
         ).limit(0)
     ranked = rows.select(id_col, F.posexplode(F.sort_array(F.array(*entries))).alias("_pos", "_e"))
-    return ranked.select(
+    return ranked.filter(F.col("_e.score").isNotNull()).select(
         id_col,
         F.col("_e.key").alias("promo_key"),
         F.col("_e.score").alias("score"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segwise.functions.fcm import argmax_cluster, distance, memberships
+from segwise.functions.fcm import argmax_cluster, distance, membership_from_distances
 from segwise.sources.model import FEATURES, SegmentationModel
 
 LRFM_COLUMNS = ("length", "recency", "frequency", "monetary")
@@ -93,9 +93,11 @@ def score(
         valid = _finite(x) if valid is None else valid & _finite(x)
     staged = df.withColumns({**zs, "_valid": valid})
     z_cols = [F.col(f"_z{i}") for i in range(len(FEATURES))]
-    staged = staged.withColumns({f"_d{i}": distance(z_cols, c) for i, c in enumerate(model.centers)})
-    us = memberships([F.col(f"_d{i}") for i in range(model.n_clusters)], model.m)
-    staged = staged.withColumn("membership", F.when(F.col("_valid"), F.array(*us)))
+    staged = staged.withColumn("_d", F.array(*[distance(z_cols, c) for c in model.centers]))
+    # Ratios to the nearest centre and their normalisation are array functions over the
+    # distance array, so every column is referenced a bounded number of times: a filter
+    # on ``cluster`` that the optimizer pushes below this projection stays small.
+    staged = staged.withColumn("membership", F.when(F.col("_valid"), membership_from_distances(F.col("_d"), model.m)))
     staged = staged.withColumn("cluster", argmax_cluster(F.col("membership")))
     idx = F.col("cluster") + 1
     patterns = F.array(*[F.lit(p) for p in model.patterns])
@@ -114,7 +116,7 @@ def score(
             "fuzzy_membership": F.when(F.col("_valid"), F.map_from_arrays(keys, F.array(*texts))),
         }
     )
-    return labelled.drop("_valid", *zs, *[f"_d{i}" for i in range(model.n_clusters)])
+    return labelled.drop("_valid", "_d", *zs)
 
 
 SCORED_COLUMNS = ["cluster", "pattern", "segment", "recommendation", "membership", "fuzzy_membership"]

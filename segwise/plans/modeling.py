@@ -45,6 +45,16 @@ def scored_shoppers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.score(lrfm_from_lines(spark, tables_dir), deployed_model(spark, tables_dir))
 
 
+def scored_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scored shoppers materialised in the shared folder (lineage cut), for the profiles.
+
+    Profiles aggregate the snapshot several ways; reading the written rows keeps
+    each aggregation's plan small and stops the scoring from running per profile.
+    """
+    shared_dir(spark)
+    return scored_shoppers(spark, tables_dir).checkpoint(eager=True)
+
+
 def build_baseline_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every shopper and write the full baseline snapshot as a new version; returns it."""
     snapshot = full_layout(scored_shoppers(spark, tables_dir))
@@ -87,7 +97,7 @@ def fcm_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partition coefficient and entropy of the deployed model over all scored shoppers."""
     from segwise.functions.fcm import partition_coefficient_term, partition_entropy_term
 
-    scored = scored_shoppers(spark, tables_dir).filter(F.col("cluster").isNotNull())
+    scored = scored_snapshot(spark, tables_dir).filter(F.col("cluster").isNotNull())
     return scored.agg(
         F.count(F.lit(1)).alias("n_customers"),
         F.avg(partition_coefficient_term(F.col("membership"))).alias("fpc"),
@@ -113,22 +123,22 @@ def select_model(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
 def cluster_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each cluster named by its spread of L, R, F, M against the average spread."""
     catalog = read_table(spark, tables_dir, "segment_catalog")
-    return profiling.cluster_patterns(scored_shoppers(spark, tables_dir), catalog)
+    return profiling.cluster_patterns(scored_snapshot(spark, tables_dir), catalog)
 
 
 def cluster_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean raw L, R, F, M per cluster and overall."""
-    return profiling.cluster_means(scored_shoppers(spark, tables_dir))
+    return profiling.cluster_means(scored_snapshot(spark, tables_dir))
 
 
 def cluster_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sample std of raw L, R, F, M per cluster and their mean."""
-    return profiling.cluster_spread(scored_shoppers(spark, tables_dir))
+    return profiling.cluster_spread(scored_snapshot(spark, tables_dir))
 
 
 def cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored shoppers per cluster and segment."""
-    return profiling.cluster_sizes(scored_shoppers(spark, tables_dir))
+    return profiling.cluster_sizes(scored_snapshot(spark, tables_dir))
 
 
 def train_segmentation_model(
@@ -158,7 +168,8 @@ def train_segmentation_model(
         segments=tuple([model_tables.UNKNOWN_SEGMENT] * chosen["c"]),
         recommendations=tuple([model_tables.UNKNOWN_RECOMMENDATION] * chosen["c"]),
     )
-    named = {r["cluster"]: r for r in profiling.cluster_patterns(scoring.score(lrfm, draft), catalog).collect()}
+    scored = scoring.score(lrfm, draft).checkpoint(eager=True)
+    named = {r["cluster"]: r for r in profiling.cluster_patterns(scored, catalog).collect()}
     model = model_tables.SegmentationModel(
         means=means,
         stds=stds,

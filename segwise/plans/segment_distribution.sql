@@ -1,4 +1,5 @@
 -- Count and mean R, F, M per tenant, cluster and segment plus an all-customers row.
+-- Means are exact and rounded half-up to cents with integer arithmetic.
 WITH flat AS (
   SELECT result_id, tenant_id, batch_id, customer_id, cluster, segment,
          CASE WHEN ok THEN coalesce(TRY_CAST(json_extract_string(lrfm, '$.L') AS DOUBLE), 0) ELSE 0 END AS length,
@@ -27,8 +28,8 @@ WITH flat AS (
   UNION ALL
   SELECT tenant_id, NULL, customer_id, cluster, segment, recency, frequency, monetary, false FROM notres
 ), dist AS (SELECT * FROM pop WHERE frequency <= 10)
-SELECT tenant_id, CAST(cluster AS VARCHAR) AS segment_id, cluster, segment AS segment_name, count(*) AS customers, CAST(round(avg(CAST(recency AS DECIMAL(30,8))), 2) AS DOUBLE) AS avg_recency, CAST(round(avg(CAST(frequency AS DECIMAL(30,8))), 2) AS DOUBLE) AS avg_frequency, CAST(round(avg(CAST(monetary AS DECIMAL(30,8))), 2) AS DOUBLE) AS avg_monetary,
+SELECT tenant_id, CAST(cluster AS VARCHAR) AS segment_id, cluster, segment AS segment_name, count(*) AS customers, sign(CAST(sum(CAST(recency AS DECIMAL(30,8))) * 100000000 AS HUGEINT)) * ((abs(CAST(sum(CAST(recency AS DECIMAL(30,8))) * 100000000 AS HUGEINT)) + count(*) * 500000) // (count(*) * 1000000)) / 100.0 AS avg_recency, sign(CAST(sum(CAST(frequency AS DECIMAL(30,8))) * 100000000 AS HUGEINT)) * ((abs(CAST(sum(CAST(frequency AS DECIMAL(30,8))) * 100000000 AS HUGEINT)) + count(*) * 500000) // (count(*) * 1000000)) / 100.0 AS avg_frequency, sign(CAST(sum(CAST(monetary AS DECIMAL(30,8))) * 100000000 AS HUGEINT)) * ((abs(CAST(sum(CAST(monetary AS DECIMAL(30,8))) * 100000000 AS HUGEINT)) + count(*) * 500000) // (count(*) * 1000000)) / 100.0 AS avg_monetary,
   CASE cluster WHEN 0 THEN '#ef4444' WHEN 1 THEN '#06b6d4' WHEN 2 THEN '#f97316' WHEN 3 THEN '#22c55e' ELSE '#94a3b8' END AS color, 'Customers in the ' || segment || ' segment.' AS description
 FROM dist GROUP BY tenant_id, cluster, segment
 UNION ALL
-SELECT tenant_id, 'all', NULL, 'All Customers', count(*), CAST(round(avg(CAST(recency AS DECIMAL(30,8))), 2) AS DOUBLE), CAST(round(avg(CAST(frequency AS DECIMAL(30,8))), 2) AS DOUBLE), CAST(round(avg(CAST(monetary AS DECIMAL(30,8))), 2) AS DOUBLE), '#18181b', 'Global overview of all segmented customers.' FROM dist GROUP BY tenant_id
+SELECT tenant_id, 'all', NULL, 'All Customers', count(*), sign(CAST(sum(CAST(recency AS DECIMAL(30,8))) * 100000000 AS HUGEINT)) * ((abs(CAST(sum(CAST(recency AS DECIMAL(30,8))) * 100000000 AS HUGEINT)) + count(*) * 500000) // (count(*) * 1000000)) / 100.0, sign(CAST(sum(CAST(frequency AS DECIMAL(30,8))) * 100000000 AS HUGEINT)) * ((abs(CAST(sum(CAST(frequency AS DECIMAL(30,8))) * 100000000 AS HUGEINT)) + count(*) * 500000) // (count(*) * 1000000)) / 100.0, sign(CAST(sum(CAST(monetary AS DECIMAL(30,8))) * 100000000 AS HUGEINT)) * ((abs(CAST(sum(CAST(monetary AS DECIMAL(30,8))) * 100000000 AS HUGEINT)) + count(*) * 500000) // (count(*) * 1000000)) / 100.0, '#18181b', 'Global overview of all segmented customers.' FROM dist GROUP BY tenant_id

@@ -37,8 +37,11 @@ def shared_dir(spark: SparkSession) -> str:
     that setting gets a fresh private folder; a cluster session without it is
     an error, because a machine-local folder would not survive a lost executor.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if path:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(path)
         return path.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
