@@ -86,3 +86,17 @@ def segment_local_uploads(spark: SparkSession, tables_dir: str, log_path: str |
 def result_log(spark: SparkSession, log_path: str) -> DataFrame:
     """The result log as it stands (newest run of each batch)."""
     return read_results(spark, log_path)
+
+
+def json_submission_lrfm(spark: SparkSession, json_dir: str) -> DataFrame:
+    """LRFM per submission and customer from JSON transaction records (one submission per name)."""
+    from segwise.sources.uploads import read_json_transactions
+
+    return segmentation.upload_lrfm(read_json_transactions(spark, json_dir))
+
+
+def workbook_uploads(spark: SparkSession, workbook_dir: str) -> DataFrame:
+    """Rows of a folder of .xlsx uploads (first sheet, header row) as text transactions."""
+    from segwise.sources.uploads import read_workbooks
+
+    return read_workbooks(spark, workbook_dir, ["customer_id", "transaction_date", "invoice_id", "amount"])

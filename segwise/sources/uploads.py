@@ -59,17 +59,22 @@ def read_transactions(spark: SparkSession, path: str, null_tokens: list[str] | N
     )
 
 
-def read_json_transactions(spark: SparkSession, path: str) -> DataFrame:
-    """Read newline-JSON transaction records with the four required text fields and their file.
-
-    A record missing a required key keeps a null there and is dropped by cleaning.
+def read_json_transactions(
+    spark: SparkSession, path: str, partition_schema: str = "tenant_id int, source_file string"
+) -> DataFrame:
+    """Read newline-JSON transaction records with the four required text fields.
+
+    Submissions are folders partitioned by ``partition_schema`` (by default the
+    tenant and the submission's name); without a name the record's file path
+    names the submission.  A record missing a required key keeps a null there
+    and is dropped by cleaning.
     """
-    return (
-        spark.read.schema(JSON_SCHEMA)
+    raw = (
+        spark.read.schema(f"{JSON_SCHEMA}, {partition_schema}")
         .option("mode", "PERMISSIVE")
         .json(path)
-        .withColumn("source_file", F.col("_metadata.file_path"))
     )
+    return raw.withColumn("source_file", F.coalesce(F.col("source_file"), F.col("_metadata.file_path")))
 
 
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
