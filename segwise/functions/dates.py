@@ -16,16 +16,17 @@ MICROS_PER_DAY = 86_400_000_000
 # English month abbreviations, January first, for the 'd MMM yyyy' layout.
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
-# Accepted layouts in the order they are tried: (name, pattern, group of year, month, day, hour, minute, second).
-# A group of 0 means the part is absent (time parts default to midnight).
+# Accepted layouts in the order they are tried: name, shape, and where year, month, day,
+# hour, minute and second sit among the text's parts.  Parts are the pieces between
+# '-', '/', ' ' and ':'; "c" marks the compact yyyyMMdd layout, cut by position.
 DATE_LAYOUTS = [
-    ("yyyy-MM-dd", r"^(\d{4})-(\d{1,2})-(\d{1,2})$", (1, 2, 3, 0, 0, 0)),
-    ("yyyy-MM-dd HH:mm:ss", r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{2}):(\d{2}):(\d{2})$", (1, 2, 3, 4, 5, 6)),
-    ("M/d/yyyy", r"^(\d{1,2})/(\d{1,2})/(\d{4})$", (3, 1, 2, 0, 0, 0)),
-    ("d/M/yyyy", r"^(\d{1,2})/(\d{1,2})/(\d{4})$", (3, 2, 1, 0, 0, 0)),
-    ("yyyyMMdd", r"^(\d{4})(\d{2})(\d{2})$", (1, 2, 3, 0, 0, 0)),
-    ("d MMM yyyy", r"^(\d{1,2}) ([A-Za-z]{3}) (\d{4})$", (3, 2, 1, 0, 0, 0)),
-    ("yyyy/M/d", r"^(\d{4})/(\d{1,2})/(\d{1,2})$", (1, 2, 3, 0, 0, 0)),
+    ("yyyy-MM-dd", r"^\d{4}-\d{1,2}-\d{1,2}$", (0, 1, 2, None, None, None)),
+    ("yyyy-MM-dd HH:mm:ss", r"^\d{4}-\d{1,2}-\d{1,2} \d{2}:\d{2}:\d{2}$", (0, 1, 2, 3, 4, 5)),
+    ("M/d/yyyy", r"^\d{1,2}/\d{1,2}/\d{4}$", (2, 0, 1, None, None, None)),
+    ("d/M/yyyy", r"^\d{1,2}/\d{1,2}/\d{4}$", (2, 1, 0, None, None, None)),
+    ("yyyyMMdd", r"^\d{8}$", "c"),
+    ("d MMM yyyy", r"^\d{1,2} [A-Za-z]{3} \d{4}$", (2, 1, 0, None, None, None)),
+    ("yyyy/M/d", r"^\d{4}/\d{1,2}/\d{1,2}$", (0, 1, 2, None, None, None)),
 ]
 
 
@@ -34,21 +35,43 @@ def _month_number(text: Column) -> Column:
     return F.array_position(names, F.lower(text)).cast("int")
 
 
-def _layout_value(s: Column, name: str, pattern: str, groups: tuple[int, ...]) -> Column:
-    def part(idx: int) -> Column:
-        return F.regexp_extract(s, pattern, idx).cast("int") if idx else F.lit(0)
+def _make(year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column) -> Column:
+    """A timestamp from parts, null unless it is a real date and time.
 
-    year, month, day, hour, minute, second = groups
-    month_col = _month_number(F.regexp_extract(s, pattern, month)) if name == "d MMM yyyy" else part(month)
-    value = F.try_make_timestamp_ntz(part(year), month_col, part(day), part(hour), part(minute), part(second))
-    return F.when(s.rlike(pattern), value)
+    Parts out of their plain ranges are rejected before the date is built, so
+    the common misses (a day-first date tried month-first) cost no exception.
+    """
+    in_range = (
+        month.between(1, 12) & day.between(1, 31) & hour.between(0, 23) & minute.between(0, 59) & second.between(0, 59)
+    )
+    return F.when(in_range, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+
+
+def _layout_value(s: Column, parts: Column, name: str, shape: str, where) -> Column:
+    if where == "c":
+        y, mo, d = (F.substring(s, 1, 4), F.substring(s, 5, 2), F.substring(s, 7, 2))
+        value = _make(y.cast("int"), mo.cast("int"), d.cast("int"), F.lit(0), F.lit(0), F.lit(0))
+        return F.when(s.rlike(shape), value)
+
+    def part(idx):
+        return F.lit(0) if idx is None else F.try_element_at(parts, F.lit(idx + 1)).cast("int")
+
+    year, month, day, hour, minute, second = where
+    month_col = _month_number(F.try_element_at(parts, F.lit(month + 1))) if name == "d MMM yyyy" else part(month)
+    value = _make(part(year), month_col, part(day), part(hour), part(minute), part(second))
+    return F.when(s.rlike(shape), value)
 
 
 def parse_transaction_date(col: Column | str) -> Column:
-    """Parse date text into a zone-less timestamp; null when no layout gives a real date."""
+    """Parse date text into a zone-less timestamp; null when no layout gives a real date.
+
+    Each layout is a strict shape test; the numbers come from one split of the
+    text, so a row costs a few pattern tests and no per-part extraction.
+    """
     c = F.col(col) if isinstance(col, str) else col
     s = F.trim(c)
-    return F.coalesce(*[_layout_value(s, *layout) for layout in DATE_LAYOUTS])
+    parts = F.split(s, "[-/ :]")
+    return F.coalesce(*[_layout_value(s, parts, *layout) for layout in DATE_LAYOUTS])
 
 
 def micros_between(start: Column, end: Column) -> Column:

@@ -112,3 +112,48 @@ def lrfm_from_lines(billable: DataFrame) -> DataFrame:
         F.col("frequency").cast("bigint").alias("frequency"),
         F.col("monetary").cast("double").alias("monetary"),
     )
+
+
+def lrfm_from_raw(
+    raw: DataFrame,
+    keys: list[str],
+    reference_time: dt.datetime | None = None,
+    carry: dict[str, str] | None = None,
+    with_last_date: bool = False,
+) -> DataFrame:
+    """LRFM per ``keys`` + customer straight from raw text rows, parsing each row once.
+
+    Rows are parsed and flagged instead of filtered: a filter on the parsed
+    values would be pushed below the parsing projection and parse every row a
+    second time.  The aggregates only count rows that pass cleaning, and a
+    customer without such a row is dropped after aggregation.  With
+    ``with_last_date`` the latest readable date over every row of the customer
+    (refunds and zero amounts included) comes out of the same aggregation.
+    The reference time is explicit or, per ``keys`` group, its latest clean
+    transaction plus one day.
+    """
+    from segwise.operators.cleaning import with_parsed_transactions
+
+    carry = dict(carry or {})
+    parsed = with_parsed_transactions(raw).filter(F.col("customer_id").isNotNull() & (F.col("customer_id") != ""))
+    clean = F.col("reject_reason").isNull()
+    ts = F.when(clean, F.col("_ts"))
+    aggs = [
+        F.min(ts).alias("first_ts"),
+        F.max(ts).alias("last_ts"),
+        F.count_distinct(F.when(clean & (F.col("invoice_id") != F.lit("")), F.col("invoice_id"))).alias("frequency"),
+        F.sum(F.when(clean, F.col("_amount"))).alias("monetary"),
+        *[F.expr(f"{agg}({c})").alias(c) for c, agg in carry.items()],
+    ]
+    if with_last_date:
+        aggs.append(F.to_date(F.max("_ts")).alias("last_transaction_date"))
+    per_customer = parsed.groupBy(*keys, "customer_id").agg(*aggs).filter(F.col("last_ts").isNotNull())
+    extra = list(carry) + (["last_transaction_date"] if with_last_date else [])
+    if reference_time is not None:
+        return _finish(per_customer, F.lit(reference_time).cast("timestamp_ntz"), keys, extra)
+    per_group = per_customer.groupBy(*keys).agg(
+        (F.max("last_ts") + _one_day()).alias("_reference"),
+        *[F.expr(f"{agg}({c})").alias(c) for c, agg in carry.items()],
+    )
+    joined = per_customer.drop(*carry).join(per_group, keys)
+    return _finish(joined, F.col("_reference"), keys, extra)

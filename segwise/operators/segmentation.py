@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segwise.operators.cleaning import clean_transactions, last_transaction_dates
-from segwise.operators.lrfm import lrfm
+from segwise.operators.lrfm import lrfm_from_raw
 from segwise.operators.scoring import score
 from segwise.sources.model import SegmentationModel
 from segwise.sources.results import RESULT_COLUMNS
@@ -20,8 +19,7 @@ from segwise.sources.uploads import accepted_files
 
 def upload_lrfm(raw: DataFrame) -> DataFrame:
     """LRFM per file and customer, each file against its own reference date, with the file's tenant."""
-    tx = clean_transactions(raw, keep=["source_file", "tenant_id"])
-    per = lrfm(tx, keys=["source_file"], carry={"tenant_id": "min"})
+    per = lrfm_from_raw(raw, keys=["source_file"], carry={"tenant_id": "min"})
     return per.select(
         "source_file", "tenant_id", "customer_id", "first_ts", "last_ts", "length", "recency", "frequency", "monetary"
     )
@@ -32,13 +30,17 @@ def segment_uploads(raw: DataFrame, model: SegmentationModel, source: str = "fil
 
     ``raw`` holds ``source_file, tenant_id, uploaded_at`` and the four canonical
     text columns.  Files whose extension is not csv, xls or xlsx are refused.
+    One aggregation gives LRFM and the last transaction date (over the
+    uncleaned rows) per file and customer.
     """
-    accepted = accepted_files(raw)
-    tx = clean_transactions(accepted, keep=["source_file", "tenant_id", "uploaded_at"])
-    per = lrfm(tx, keys=["source_file"], carry={"tenant_id": "min", "uploaded_at": "min"})
+    per = lrfm_from_raw(
+        accepted_files(raw),
+        keys=["source_file"],
+        carry={"tenant_id": "min", "uploaded_at": "min"},
+        with_last_date=True,
+    )
     scored = score(per, model)
-    dated = scored.join(last_transaction_dates(accepted, ["source_file"]), ["source_file", "customer_id"], "left")
-    return dated.select(
+    return scored.select(
         F.col("tenant_id").cast("int").alias("tenant_id"),
         F.col("source_file").alias("batch_id"),
         "customer_id",

@@ -47,8 +47,8 @@ def last_transaction_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tenant_lrfm_at_cutoff(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = TENANT_CUTOFF) -> DataFrame:
     """LRFM per tenant and customer over all the tenant's files, against a fixed cut-off."""
-    tx = clean_uploads(spark, tables_dir)
-    return lrfm.lrfm(tx, keys=["tenant_id"], reference_time=cutoff).select(
+    per = lrfm.lrfm_from_raw(payment_uploads(spark, tables_dir), keys=["tenant_id"], reference_time=cutoff)
+    return per.select(
         "tenant_id", "customer_id", "first_ts", "last_ts", "length", "recency", "frequency", "monetary"
     )
 

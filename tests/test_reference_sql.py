@@ -38,21 +38,28 @@ def _job(name):
     raise LookupError(name)
 
 
+SCALES = ["sf0.01", "odd"]
+
+
 @pytest.fixture(scope="module")
 def duck():
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir()}/{t}.parquet')")
-    return con
+    cons = {}
+    for scale in SCALES:
+        con = duckdb.connect()
+        con.execute("SET TimeZone = 'UTC'")
+        for t in TABLES:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir(scale)}/{t}.parquet')")
+        cons[scale] = con
+    return cons
 
 
+@pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", _queries())
-def test_query_matches_reference_sql(spark, duck, name):
+def test_query_matches_reference_sql(spark, duck, name, scale):
     with open(os.path.join(SQL_DIR, f"{name}.sql")) as fh:
         sql = fh.read()
-    expected_df = duck.execute(sql).fetchdf()
-    actual = _job(name)(spark, data_dir())
+    expected_df = duck[scale].execute(sql).fetchdf()
+    actual = _job(name)(spark, data_dir(scale))
     columns = actual.columns
     assert sorted(columns) == sorted(expected_df.columns), f"columns {columns} vs {list(expected_df.columns)}"
     exp = rows_of(expected_df.to_dict("records"), columns)
