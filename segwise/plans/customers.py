@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segwise.operators import population, reports
+from segwise.operators import population, reports, tenant_reports
 from segwise.plans.history import flatten_results, latest_results, scoring_log
 from segwise.sources.tables import read_table
 
@@ -60,7 +60,20 @@ def segment_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _trends(spark, tables_dir, date_range, grain) -> DataFrame:
-    return reports.segment_trends(segment_events(spark, tables_dir), *date_range, grain=grain)
+    log = scoring_log(spark, tables_dir)
+    return tenant_reports.segment_trends(
+        population.log_events(log),
+        population.baseline_events(raw_baseline(spark, tables_dir)),
+        _tenants(spark, tables_dir),
+        *date_range,
+        grain,
+    )
+
+
+def _segment_totals(spark, tables_dir) -> DataFrame:
+    return tenant_reports.segment_totals(
+        latest_results(spark, tables_dir), clean_baseline(spark, tables_dir), _tenants(spark, tables_dir)
+    )
 
 
 def segment_trends_daily(spark: SparkSession, tables_dir: str, date_range=DAILY_RANGE) -> DataFrame:
@@ -80,12 +93,17 @@ def segment_trends_monthly(spark: SparkSession, tables_dir: str, date_range=MONT
 
 def tenant_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer count, mean monetary and top segment per tenant."""
-    return reports.tenant_kpis(current_customers(spark, tables_dir))
+    return tenant_reports.tenant_kpis(_segment_totals(spark, tables_dir))
 
 
 def segment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and mean R, F, M per tenant, cluster and segment, plus an all-customers row."""
-    return reports.segment_distribution(distribution_population(spark, tables_dir))
+    return tenant_reports.segment_distribution(
+        flatten_results(spark, tables_dir),
+        scoring_log(spark, tables_dir),
+        clean_baseline(spark, tables_dir),
+        _tenants(spark, tables_dir),
+    )
 
 
 def scatter_sample(spark: SparkSession, tables_dir: str, n: int = 1000, seed: int = SCATTER_SEED) -> DataFrame:
@@ -95,7 +113,7 @@ def scatter_sample(spark: SparkSession, tables_dir: str, n: int = 1000, seed: in
 
 def segment_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sorted segment names per tenant."""
-    return reports.segment_names(current_customers(spark, tables_dir))
+    return tenant_reports.segment_names(_segment_totals(spark, tables_dir))
 
 
 def customer_directory(spark: SparkSession, tables_dir: str, max_date: dt.date = MAX_DATE) -> DataFrame:
@@ -118,4 +136,4 @@ def customer_search(
 
 def tenant_segment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each tenant's segment shares against the shared baseline's."""
-    return reports.tenant_segment_mix(current_customers(spark, tables_dir), clean_baseline(spark, tables_dir))
+    return tenant_reports.tenant_segment_mix(_segment_totals(spark, tables_dir), clean_baseline(spark, tables_dir))
