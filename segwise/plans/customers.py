@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from segwise.operators import population, reports, tenant_reports
 from segwise.plans.history import flatten_results, latest_results, scoring_log
@@ -60,7 +61,18 @@ def segment_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _trends(spark, tables_dir, date_range, grain) -> DataFrame:
-    log = scoring_log(spark, tables_dir)
+    start, end = date_range
+    # The event date is derived, so its range cannot reach the scan; the same range on the
+    # stored columns can, and lets Parquet skip row groups outside it.
+    after_end = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
+    log = scoring_log(spark, tables_dir).filter(
+        F.col("transaction_date").between(start, end)
+        | (
+            F.col("transaction_date").isNull()
+            & (F.col("created_at") >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"))
+            & (F.col("created_at") < F.lit(after_end).cast("timestamp_ntz"))
+        )
+    )
     return tenant_reports.segment_trends(
         population.log_events(log),
         population.baseline_events(raw_baseline(spark, tables_dir)),
