@@ -9,9 +9,10 @@ Three different populations exist on purpose:
 * segment events: every log row and every dated baseline row, no
   de-duplication (trend charts).
 
-The baseline is shared by every tenant, so it is paired with the tenant list.
-The tenant list is small and checked; it is attached to baseline rows as an
-exploded literal array, a projection rather than a join.
+The baseline is shared by every tenant.  The tenants that scored a customer
+are found with one join on the customer id; the remaining tenants (a small,
+checked list) are attached to each baseline row as an exploded array, a
+projection after the shuffle rather than a join of tenants x baseline rows.
 """
 
 from __future__ import annotations
@@ -79,6 +80,25 @@ def for_each_tenant(shared: DataFrame, tenants: list) -> DataFrame:
     return shared.withColumn("tenant_id", F.explode(arr))
 
 
+def for_tenants_except(shared: DataFrame, scored: DataFrame, tenants: list) -> DataFrame:
+    """Shared rows copied to every tenant except those listed for the row's customer in ``scored``.
+
+    ``scored`` holds (tenant_id, customer_id) pairs.  It is reduced to the set
+    of tenants per customer and joined to the shared rows on the customer id
+    only, so the shuffle is the shared rows plus the scored pairs; copying to
+    tenants happens after it, as a projection.
+    """
+    per_customer = (
+        scored.filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.collect_set("tenant_id").alias("_scored_by"))
+    )
+    every = F.array(*[F.lit(t).cast("int") for t in tenants]) if tenants else F.array().cast("array<int>")
+    joined = shared.join(per_customer, "customer_id", "left")
+    remaining = F.array_except(every, F.coalesce(F.col("_scored_by"), F.array().cast("array<int>")))
+    return joined.withColumn("tenant_id", F.explode(remaining)).drop("_scored_by")
+
+
 def current_customers(latest: DataFrame, baseline: DataFrame, tenants: list) -> DataFrame:
     """Each tenant's newest scorings plus the baseline customers it has not scored; one row per customer."""
     log_side = latest.select(
@@ -92,26 +112,16 @@ def current_customers(latest: DataFrame, baseline: DataFrame, tenants: list) ->
         "monetary",
         F.lit(True).alias("from_log"),
     )
-    shared = for_each_tenant(
-        baseline.select("customer_id", "cluster", "segment", "length", "recency", "frequency", "monetary"), tenants
-    )
-    not_scored = shared.join(
-        latest.select("tenant_id", "customer_id").filter(F.col("customer_id").isNotNull()),
-        ["tenant_id", "customer_id"],
-        "left_anti",
-    )
+    shared = baseline.select("customer_id", "cluster", "segment", "length", "recency", "frequency", "monetary")
+    not_scored = for_tenants_except(shared, latest.select("tenant_id", "customer_id"), tenants)
     return log_side.unionByName(not_scored.withColumn("from_log", F.lit(False)))
 
 
 def baseline_not_rescored(log: DataFrame, baseline: DataFrame, tenants: list) -> DataFrame:
     """Per tenant, baseline customers absent from the tenant's log rows that carry LRFM."""
-    scored = log.filter(F.col("lrfm").isNotNull() & F.col("customer_id").isNotNull()).select(
-        "tenant_id", "customer_id"
-    )
-    shared = for_each_tenant(
-        baseline.select("customer_id", "cluster", "segment", "recency", "frequency", "monetary"), tenants
-    )
-    return shared.join(scored, ["tenant_id", "customer_id"], "left_anti").select(
+    scored = log.filter(F.col("lrfm").isNotNull()).select("tenant_id", "customer_id")
+    shared = baseline.select("customer_id", "cluster", "segment", "recency", "frequency", "monetary")
+    return for_tenants_except(shared, scored, tenants).select(
         "tenant_id", "customer_id", "cluster", "segment", "recency", "frequency", "monetary"
     )
 
