@@ -153,7 +153,10 @@ def merge_campaigns(configs: DataFrame, changes: DataFrame) -> tuple[DataFrame,
     )
     inserts = spark.createDataFrame([], "change_id bigint, new_id bigint")
     previous_signature = None
-    for _ in range(MAX_MERGE_ROUNDS):
+    # Only deletes aimed past the starting ids can hit a row inserted by the log; without
+    # them the first round already settles the inserts.
+    rounds = MAX_MERGE_ROUNDS if deletes.filter(F.col("target_id") > F.lit(start_max)).take(1) else 1
+    for _ in range(rounds):
         born = upserts.join(inserts, "change_id").select(
             F.col("new_id").alias("id"), F.col("seq").alias("born"), "cluster_id", "promo_type", "keyed"
         )
@@ -163,10 +166,11 @@ def merge_campaigns(configs: DataFrame, changes: DataFrame) -> tuple[DataFrame,
         signature = new_inserts.agg(
             F.count(F.lit(1)), F.sum(F.xxhash64("change_id", "new_id").bitwiseAND(F.lit(0xFFFFFFF)))
         ).first()
-        if signature == previous_signature:
-            break
+        settled = signature == previous_signature
         previous_signature = signature
         inserts = new_inserts
+        if settled or rounds == 1:
+            break
     else:
         raise RuntimeError("campaign merge did not settle; the change log is inconsistent")
     born = upserts.join(inserts, "change_id").select(
