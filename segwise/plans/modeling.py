@@ -75,7 +75,7 @@ def _shopper_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = scoring.log_features(lrfm_from_lines(spark, tables_dir)).cache()
     means, stds = scoring.scaler_values(scoring.fit_scaler(feats))
     z = scoring.standardize(feats, means, stds)
-    return fcm.feature_columns(z)
+    return fcm.training_features(z)
 
 
 def fcm_fit(spark: SparkSession, tables_dir: str, error: float = 0.005, maxiter: int = 1000) -> DataFrame:
@@ -84,7 +84,7 @@ def fcm_fit(spark: SparkSession, tables_dir: str, error: float = 0.005, maxiter:
     if len(centers) > model_tables.MAX_MODEL_ROWS:
         raise ValueError("too many centres")
     m = float(centers[0]["m"]) if centers and centers[0]["m"] is not None else model_tables.DEFAULT_M
-    feats = _shopper_features(spark, tables_dir).cache()
+    feats = _shopper_features(spark, tables_dir)
     fit = fcm.fcm_fit(feats, [r["center"] for r in centers], m=m, error=error, maxiter=maxiter)
     rows = [
         (r["cluster"], [float(v) for v in fit["centers"][i]], fit["objective"], fit["iterations"])
@@ -106,7 +106,7 @@ def fcm_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _grid(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    feats = _shopper_features(spark, tables_dir).cache()
+    feats = _shopper_features(spark, tables_dir)
     return fcm.grid_dataframe(spark, fcm.fcm_grid(feats, **kw)).cache()
 
 
@@ -155,7 +155,7 @@ def train_segmentation_model(
     lrfm = lrfm_from_lines(spark, tables_dir).cache()
     feats = scoring.log_features(lrfm).cache()
     means, stds = scoring.scaler_values(scoring.fit_scaler(feats))
-    x = fcm.feature_columns(scoring.standardize(feats, means, stds)).cache()
+    x = fcm.training_features(scoring.standardize(feats, means, stds))
     grid = fcm.grid_dataframe(spark, fcm.fcm_grid(x, **grid_kw)).cache()
     chosen = fcm.selected_candidate(grid)
     catalog = read_table(spark, tables_dir, "segment_catalog")
