@@ -8,6 +8,8 @@ wins.  Everything stays inside whole-stage codegen.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -87,3 +89,10 @@ def floor_div(a: Column, b: int) -> Column:
 def whole_days(start: Column, end: Column) -> Column:
     """Elapsed time from ``start`` to ``end`` in whole days, floored (23 hours is 0, -12 hours is -1)."""
     return floor_div(micros_between(start, end), MICROS_PER_DAY)
+
+
+def ntz_literal(value: dt.datetime | None) -> Column:
+    """A zone-less timestamp literal that does not depend on the session or machine time zone."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value.strftime('%Y-%m-%d %H:%M:%S.%f')}'")

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from segwise.functions.dates import floor_div, micros_between
+from segwise.functions.dates import floor_div, micros_between, ntz_literal
 
 HOUR = 3_600_000_000
 DAY = 24 * HOUR
@@ -114,8 +114,8 @@ def activity_chart(
         return spark.createDataFrame(
             [], "bucket_start timestamp_ntz, label string, active_accounts bigint, new_customers bigint"
         )
-    start = F.lit(lo).cast("timestamp_ntz")
-    end = F.lit(lo + dt.timedelta(microseconds=n * size)).cast("timestamp_ntz")
+    start = ntz_literal(lo)
+    end = ntz_literal(lo + dt.timedelta(microseconds=n * size))
 
     def bucket(ts_col: str):
         return floor_div(micros_between(start, F.col(ts_col)), size).alias("_b")

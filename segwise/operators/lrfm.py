@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segwise.functions.dates import whole_days
+from segwise.functions.dates import ntz_literal, whole_days
 
 def _one_day():
     return F.expr("INTERVAL 1 DAY")
@@ -70,12 +70,12 @@ def lrfm(
     carry = dict(carry or {})
     per_customer = _per_customer(tx, keys, carry)
     if reference_time is not None:
-        ref = F.lit(reference_time).cast("timestamp_ntz")
+        ref = ntz_literal(reference_time)
         return _finish(per_customer, ref, keys, list(carry))
     ref_keys = keys if reference_keys is None else list(reference_keys)
     if not ref_keys:
         latest = tx.agg(F.max("transaction_ts")).first()[0]
-        ref = F.lit(latest + dt.timedelta(days=1) if latest is not None else None).cast("timestamp_ntz")
+        ref = ntz_literal(latest + dt.timedelta(days=1) if latest is not None else None)
         return _finish(per_customer, ref, keys, list(carry))
     # Per reference group: a small aggregate of the per-customer rows joined back
     # on the group key.  AQE broadcasts it at run time when it is small and
@@ -150,7 +150,7 @@ def lrfm_from_raw(
     per_customer = parsed.groupBy(*keys, "customer_id").agg(*aggs).filter(F.col("last_ts").isNotNull())
     extra = list(carry) + (["last_transaction_date"] if with_last_date else [])
     if reference_time is not None:
-        return _finish(per_customer, F.lit(reference_time).cast("timestamp_ntz"), keys, extra)
+        return _finish(per_customer, ntz_literal(reference_time), keys, extra)
     per_group = per_customer.groupBy(*keys).agg(
         (F.max("last_ts") + _one_day()).alias("_reference"),
         *[F.expr(f"{agg}({c})").alias(c) for c, agg in carry.items()],

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segwise.functions.dates import ntz_literal
 from segwise.operators import population, reports, tenant_reports
 from segwise.plans.history import flatten_results, latest_results, scoring_log
 from segwise.sources.tables import read_table
@@ -69,8 +70,8 @@ def _trends(spark, tables_dir, date_range, grain) -> DataFrame:
         F.col("transaction_date").between(start, end)
         | (
             F.col("transaction_date").isNull()
-            & (F.col("created_at") >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"))
-            & (F.col("created_at") < F.lit(after_end).cast("timestamp_ntz"))
+            & (F.col("created_at") >= ntz_literal(dt.datetime.combine(start, dt.time())))
+            & (F.col("created_at") < ntz_literal(after_end))
         )
     )
     return tenant_reports.segment_trends(
