@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from segwise.functions.dates import ntz_literal
 from segwise.operators import population, reports, tenant_reports
 from segwise.plans.history import flatten_results, latest_results, scoring_log
-from segwise.sources.tables import read_table
+from segwise.sources.tables import read_table, table_exists
 
 # Dashboard defaults: the latest data day, the trend ranges of each grain and the sample seed.
 MAX_DATE = dt.date(2018, 3, 31)
@@ -20,7 +20,16 @@ MONTHLY_RANGE = (dt.date(2017, 7, 1), dt.date(2018, 12, 31))
 SCATTER_SEED = 42
 
 
+BASELINE_SCHEMA = (
+    "customer_id string, length string, recency string, frequency string, monetary string, cluster int, "
+    "segment string, pattern string, recommendation string, last_transaction_date date, joined_date date"
+)
+
+
 def raw_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shared baseline as stored; an absent baseline is an empty table, not an error."""
+    if not table_exists(spark, tables_dir, "baseline_snapshot"):
+        return spark.createDataFrame([], BASELINE_SCHEMA)
     return read_table(spark, tables_dir, "baseline_snapshot")
 
 
