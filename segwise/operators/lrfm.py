@@ -151,6 +151,10 @@ def lrfm_from_raw(
     extra = list(carry) + (["last_transaction_date"] if with_last_date else [])
     if reference_time is not None:
         return _finish(per_customer, ntz_literal(reference_time), keys, extra)
+    if not keys:
+        latest = per_customer.agg(F.max("last_ts")).first()[0]
+        reference = ntz_literal(latest + dt.timedelta(days=1) if latest is not None else None)
+        return _finish(per_customer, reference, keys, extra)
     per_group = per_customer.groupBy(*keys).agg(
         (F.max("last_ts") + _one_day()).alias("_reference"),
         *[F.expr(f"{agg}({c})").alias(c) for c, agg in carry.items()],

@@ -58,3 +58,23 @@ def segment_uploads(raw: DataFrame, model: SegmentationModel, source: str = "fil
         F.col("uploaded_at").cast("timestamp_ntz").alias("created_at"),
         "last_transaction_date",
     ).select(*RESULT_COLUMNS)
+
+
+def segment_transactions(
+    raw: DataFrame,
+    model: SegmentationModel,
+    mapping: dict[str, str] | None = None,
+    keys: tuple[str, ...] = (),
+    reference_time=None,
+) -> DataFrame:
+    """Segment any transaction table: conform, clean, LRFM per ``keys`` + customer, score, date.
+
+    Headers are renamed by the explicit ``mapping`` ``{target: source}`` or, without
+    one, by the header rules.  The reference time is explicit or the latest clean
+    transaction (per ``keys`` group, or of the whole input) plus one day.
+    """
+    from segwise.operators.cleaning import auto_map_columns, map_columns
+
+    conformed = map_columns(raw, mapping) if mapping else auto_map_columns(raw)
+    per = lrfm_from_raw(conformed, keys=list(keys), reference_time=reference_time, with_last_date=True)
+    return score(per, model)

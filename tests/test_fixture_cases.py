@@ -145,3 +145,17 @@ def test_distribution_with_an_empty_log(spark):
     sample = reports.scatter_sample(pop, n=1000, seed=42).collect()
     assert len(sample) == 2 and all(r["recency"] >= 0.1 and r["frequency"] >= 0.1 for r in sample)
     assert reports.segment_distribution(pop.limit(0)).count() == 0
+
+
+def test_segment_any_transaction_table(spark):
+    from segwise.operators.segmentation import segment_transactions
+    from segwise.sources.model import load_model
+    from tests.conftest import data_dir
+
+    rows = [("C001", "2024-01-01", "I1", "100000"), ("C001", "2024-02-15", "I2", "200000"), ("C002", "2024-01-10", "I3", "50000"),
+            ("C002", "2024-01-11", "I4", "-5")]
+    df = spark.createDataFrame(rows, "user_id string, order_date string, order_id string, grand_total string")
+    out = {r["customer_id"]: r for r in segment_transactions(df, load_model(spark, data_dir())).collect()}
+    assert (out["C001"]["length"], out["C001"]["recency"], out["C002"]["recency"]) == (45, 1, 37)
+    assert out["C002"]["last_transaction_date"].isoformat() == "2024-01-11"
+    assert all(r["cluster"] is not None for r in out.values())
