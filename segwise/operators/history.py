@@ -133,3 +133,21 @@ def batch_history(log: DataFrame, limit: int = 50) -> DataFrame:
         batches, ["tenant_id"], [F.desc("started_at"), F.asc("batch_id"), F.asc("source")], limit
     )
     return top.select("tenant_id", "position", "batch_id", "source", "rows", "started_at")
+
+
+def segment_migration(log: DataFrame) -> DataFrame:
+    """Per tenant, customers moving from the segment of their previous scoring to that of their latest.
+
+    Only customers scored at least twice count.  The two newest scorings per
+    customer come from ``row_number() <= 2``, which Spark limits map-side, so a
+    customer rescored millions of times ships at most two rows per partition.
+    """
+    keyed = log.filter(F.col("customer_id").isNotNull())
+    last_two = top_per_group(keyed, ["tenant_id", "customer_id"], [F.desc("created_at"), F.desc("result_id")], 2)
+    pairs = last_two.groupBy("tenant_id", "customer_id").agg(
+        F.max(F.when(F.col("position") == 2, F.col("segment"))).alias("from_segment"),
+        F.max(F.when(F.col("position") == 1, F.col("segment"))).alias("to_segment"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    moved = pairs.filter(F.col("_n") == 2)
+    return moved.groupBy("tenant_id", "from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))

@@ -67,3 +67,8 @@ def score_lrfm_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         "stored_cluster",
         changed.alias("changed"),
     )
+
+
+def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tenant, how customers moved between segments from their previous to their latest scoring."""
+    return history.segment_migration(scoring_log(spark, tables_dir))
