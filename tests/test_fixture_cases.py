@@ -41,6 +41,7 @@ def test_aliased_headers(spark):
 
 
 def test_dirty_rows(spark):
+    # Made-up rows with deliberately broken values, for the test only.
     rows = [
         ("C001", "2024-01-01", "I1", "100000"), (None, "2024-01-02", "I2", "50000"), ("C003", "2024-01-03", "I3", "-75000"),
         ("C004", "2024-01-04", "I4", "0"), ("C005", "2024-01-05", "I5", "200000"), ("C005", "2024-01-06", "I6", "abc"),
@@ -69,6 +70,7 @@ def test_whole_days_are_floored(spark):
 
 
 def test_date_layouts_and_amounts(spark):
+    # Made-up rows with deliberately malformed dates and amounts, for the test only.
     rows = [
         ("A", "2018-03-05", "1", " 10 "), ("A", "3/5/2018", "2", "10.50"), ("A", "13/02/2018", "3", "1"),
         ("A", "20180305", "4", "1"), ("A", "5 mar 2018", "5", "1"), ("A", "2018/3/5", "6", "1"),

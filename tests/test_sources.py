@@ -16,6 +16,7 @@ from tests.conftest import data_dir
 def test_csv_uploads_are_read_as_text_with_their_file(spark, tmp_path):
     folder = tmp_path / "uploads"
     folder.mkdir()
+    # Made-up upload files, including missing-value tokens, for the test only.
     (folder / "a.csv").write_text("customer_id,transaction_date,invoice_id,amount\n007,2024-01-01,I1,10\nC2,N/A,I2,NA\n")
     (folder / "b.CSV").write_text("customer_id,transaction_date,invoice_id,amount\nC3,2024-01-02,,5\n")
     (folder / "notes.txt").write_text("not an upload\n")
