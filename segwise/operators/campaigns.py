@@ -135,6 +135,9 @@ def _normalise_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
 def merge_campaigns(configs: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply change records to the campaign table; returns (merged table, deletes of unknown ids).
 
+    Both results come back cached and materialised (call ``unpersist`` when done);
+    the caches of the intermediate rounds are already released.
+
     The change log and the table are not collected: each round is a handful of
     aggregations and windows partitioned by key.  Only the scalar largest
     starting id reaches the driver.
@@ -152,6 +155,7 @@ def merge_campaigns(configs: DataFrame, changes: DataFrame) -> tuple[DataFrame,
         (F.col("cluster_id").isNotNull() & F.col("promo_type").isNotNull()).alias("keyed"),
     )
     inserts = spark.createDataFrame([], "change_id bigint, new_id bigint")
+    round_caches: list[DataFrame] = []
     previous_signature = None
     # Only deletes aimed past the starting ids can hit a row inserted by the log; without
     # them the first round already settles the inserts.
@@ -163,6 +167,7 @@ def merge_campaigns(configs: DataFrame, changes: DataFrame) -> tuple[DataFrame,
         ids = initial.unionByName(born)
         effective = _effective_deletes(ids, deletes)
         new_inserts = _find_inserts(configs, upserts, effective, ids, start_max).cache()
+        round_caches.append(new_inserts)
         signature = new_inserts.agg(
             F.count(F.lit(1)), F.sum(F.xxhash64("change_id", "new_id").bitwiseAND(F.lit(0xFFFFFFF)))
         ).first()
@@ -178,10 +183,17 @@ def merge_campaigns(configs: DataFrame, changes: DataFrame) -> tuple[DataFrame,
     )
     ids = initial.unionByName(born)
     effective = _effective_deletes(ids, deletes)
-    merged = _final_rows(configs, upserts, inserts, effective)
-    unknown = deletes.join(effective.select("change_id"), "change_id", "left_anti").select(
-        "change_id", "target_id", F.col("seq.t").alias("changed_at")
+    merged = _final_rows(configs, upserts, inserts, effective).cache()
+    unknown = (
+        deletes.join(effective.select("change_id"), "change_id", "left_anti")
+        .select("change_id", "target_id", F.col("seq.t").alias("changed_at"))
+        .cache()
     )
+    merged.count()
+    unknown.count()
+    # The outputs are materialised; the intermediate caches of the rounds are released.
+    for df in (upserts, deletes, *round_caches):
+        df.unpersist()
     return merged, unknown
 
 

@@ -59,4 +59,6 @@ def merge_campaigns(spark: SparkSession, tables_dir: str, out_dir: str | None =
     base = out_dir or os.path.join(shared_dir(spark), "promo_configs")
     path = f"{base}/version={new_run_id()}"
     merged.write.mode("errorifexists").parquet(path)
+    merged.unpersist()
+    unknown.unpersist()
     return spark.read.parquet(path)

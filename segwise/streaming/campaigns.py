@@ -38,8 +38,10 @@ def start_campaign_changes(
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("append").parquet(log_dir)
-        merged, _ = merge_campaigns(configs, change_log(spark, log_dir, source_schema))
+        merged, unknown = merge_campaigns(configs, change_log(spark, log_dir, source_schema))
         merged.write.mode("errorifexists").parquet(f"{table_dir}/version={new_run_id()}-e{epoch_id:012d}")
+        merged.unpersist()
+        unknown.unpersist()
 
     return (
         stream.writeStream.foreachBatch(write)
