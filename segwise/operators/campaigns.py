@@ -174,7 +174,10 @@ def merge_campaigns(configs: DataFrame, changes: DataFrame) -> tuple[DataFrame,
         settled = signature == previous_signature
         previous_signature = signature
         inserts = new_inserts
-        if settled or rounds == 1:
+        # When no delete names an id this round inserted, the next round would see the same
+        # effective deletes and find the same inserts.
+        reaches_new = deletes.join(new_inserts, deletes["target_id"] == new_inserts["new_id"], "left_semi").take(1)
+        if settled or rounds == 1 or not reaches_new:
             break
     else:
         raise RuntimeError("campaign merge did not settle; the change log is inconsistent")
