@@ -240,9 +240,24 @@ def _find_inserts(configs, upserts, effective, ids, start_max) -> DataFrame:
     # An upsert with a null cluster or type never matches a row, so it always inserts.
     loose_ins = upserts.filter(~F.col("keyed")).select("change_id", "seq")
     all_ins = keyed_ins.unionByName(loose_ins)
-    # Global numbering: inserts are few next to the log, and their order is total.
-    numbered = all_ins.withColumn("_n", F.row_number().over(Window.orderBy("seq")))
-    return numbered.select("change_id", (F.lit(start_max) + F.col("_n")).cast("bigint").alias("new_id"))
+    return _number_in_order(all_ins, start_max)
+
+
+def _number_in_order(rows: DataFrame, start: int) -> DataFrame:
+    """Number rows ``start + 1, start + 2, ...`` in ``seq`` order without one global sort.
+
+    Rows are counted per day; a running total over the days (one row per
+    calendar day) gives each day's offset, and rows are numbered within their
+    own day.
+    """
+    day = F.to_date(F.col("seq.t"))
+    per_day = rows.groupBy(day.alias("_day")).agg(F.count(F.lit(1)).alias("_k"))
+    offsets = per_day.select(
+        "_day", (F.sum("_k").over(Window.orderBy("_day")) - F.col("_k")).alias("_before")
+    )  # one row per calendar day
+    within = F.row_number().over(Window.partitionBy("_day").orderBy("seq"))
+    numbered = rows.withColumn("_day", day).join(offsets, "_day").withColumn("_n", F.col("_before") + within)
+    return numbered.select("change_id", (F.lit(start) + F.col("_n")).cast("bigint").alias("new_id"))
 
 
 def _final_rows(configs, upserts, inserts, effective) -> DataFrame:
