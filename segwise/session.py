@@ -64,8 +64,9 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per Spark context).
 
     Steps that run Python on the executors (``mapInPandas``, ``applyInPandas``)
-    need the package there.  It is zipped into the shared folder and added
-    with ``addPyFile``; an installed package makes this a no-op for workers.
+    need the package there.  It is zipped on the driver and added with
+    ``addPyFile``, which serves the file to every executor itself; an
+    installed package makes this a no-op for workers.
     """
     sc = spark.sparkContext
     key = sc.applicationId
@@ -74,8 +75,7 @@ def ship_package(spark: SparkSession) -> None:
     import shutil
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out = os.path.join(shared_dir(spark), f"pyfiles-{uuid.uuid4().hex[:8]}")
-    os.makedirs(out, exist_ok=True)
+    out = tempfile.mkdtemp(prefix="segwise-pyfiles-")
     archive = shutil.make_archive(os.path.join(out, "segwise"), "zip", os.path.dirname(pkg_dir), "segwise")
     sc.addPyFile(archive)
     _SHIPPED.add(key)
