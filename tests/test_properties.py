@@ -116,3 +116,33 @@ def test_promotion_ranking_matches_brute_force(spark):
         assert text.endswith("%")
         if g_rank != rank:  # only an exact tie of two scores may swap places
             assert math.isclose(g_score, want[(key[0], [k for k, v in want.items() if k[0] == key[0] and v[1] == g_rank][0][1])][0], rel_tol=1e-12)
+
+
+def test_approximate_daily_shoppers_stay_within_five_percent(spark):
+    from segwise.plans import activity
+
+    exact = {r["day"]: r["active_shoppers"] for r in activity.daily_active_shoppers(spark, data_dir()).collect()}
+    approx = {r["day"]: r["approx_active_shoppers"] for r in activity.active_shoppers_approx(spark, data_dir()).collect()}
+    assert set(exact) == set(approx)
+    assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
+
+
+def test_approximate_quartiles_are_values_of_the_column_near_their_rank(spark):
+    from segwise.plans import lines
+
+    exact = {r["column_name"]: r for r in lines.profile_order_lines(spark, data_dir()).collect()}
+    approx = {r["column_name"]: r for r in lines.profile_order_lines_approx(spark, data_dir()).collect()}
+    table = lines.order_lines(spark, data_dir())
+    for name, row in approx.items():
+        assert (row["non_null"], row["mean"], row["min"], row["max"]) == (
+            exact[name]["non_null"], exact[name]["mean"], exact[name]["min"], exact[name]["max"],
+        )
+        if row["q50"] is None:
+            continue
+        values = np.sort(np.array([r[0] for r in table.select(name).dropna().collect()], dtype=float))
+        n = len(values)
+        for p, q in ((0.25, row["q25"]), (0.5, row["q50"]), (0.75, row["q75"])):
+            assert q in set(values)
+            lo = np.searchsorted(values, q, side="left") + 1
+            hi = np.searchsorted(values, q, side="right")
+            assert lo - 0.01 * n <= p * n + 0.01 * n and hi >= p * n - 0.01 * n
