@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Private folders of local sessions started without a shared folder, per application.
+_LOCAL_DIRS: dict[str, str] = {}
 
 
 def local_session(
@@ -38,17 +40,16 @@ def shared_dir(spark: SparkSession) -> str:
     an error, because a machine-local folder would not survive a lost executor.
     """
     sc = spark.sparkContext
-    path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    path = spark.conf.get(CHECKPOINT_CONF, None) or _LOCAL_DIRS.get(sc.applicationId) or sc.getCheckpointDir()
     if path:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(path)
         return path.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running segwise jobs")
     path = tempfile.mkdtemp(prefix="segwise-")
-    spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set(CHECKPOINT_CONF, path)
+    sc.setCheckpointDir(path)
+    _LOCAL_DIRS[sc.applicationId] = path
     return path
 
 

@@ -11,18 +11,34 @@ result is a batch query over that log, readable at any time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segwise.functions.dates import micros_between, ntz_literal
 from segwise.operators.cleaning import prepare_lines
 
 PAIR_SCHEMA = "hour_start timestamp_ntz, user_id string, lines bigint, epoch bigint"
 
 
+EPOCH = dt.datetime(1970, 1, 1)
+
+
+def as_instant(ntz: Column) -> Column:
+    """A zone-less time read as UTC, as an instant (watermarks need instants)."""
+    return F.timestamp_micros(micros_between(ntz_literal(EPOCH), ntz))
+
+
+def as_wall_clock(instant: Column) -> Column:
+    """Inverse of :func:`as_instant`, independent of the session time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), ntz_literal(EPOCH))
+
+
 def hourly_pairs(stream: DataFrame, lateness: str = "22 days") -> DataFrame:
     """Streaming line counts per (hour, shopper), with a watermark on the order time."""
     lines = prepare_lines(stream).filter(F.col("order_time").isNotNull())
-    timed = lines.withColumn("_event", F.col("order_time").cast("timestamp")).withWatermark("_event", lateness)
+    timed = lines.withColumn("_event", as_instant(F.col("order_time"))).withWatermark("_event", lateness)
     return timed.groupBy(F.window("_event", "1 hour").alias("w"), "user_id").agg(F.count(F.lit(1)).alias("lines"))
 
 
@@ -41,7 +57,7 @@ def start_hourly_active(
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         out = batch.select(
-            F.col("w.start").cast("timestamp_ntz").alias("hour_start"),
+            as_wall_clock(F.col("w.start")).alias("hour_start"),
             "user_id",
             "lines",
             F.lit(epoch_id).cast("bigint").alias("epoch"),
