@@ -64,16 +64,29 @@ def _layout_value(s: Column, parts: Column, name: str, shape: str, where) -> Col
     return F.when(s.rlike(shape), value)
 
 
+def date_text_parts(col: Column | str) -> tuple[Column, Column]:
+    """The trimmed date text and its pieces between '-', '/', ' ' and ':'."""
+    c = F.col(col) if isinstance(col, str) else col
+    s = F.trim(c)
+    return s, F.split(s, "[-/ :]")
+
+
+def parse_date_parts(text: Column, parts: Column) -> Column:
+    """Parse trimmed date text with its pieces (see :func:`date_text_parts`).
+
+    Give both as computed columns of an earlier projection: every layout reads
+    them, and computing them once per row more than halves the cost.
+    """
+    return F.coalesce(*[_layout_value(text, parts, *layout) for layout in DATE_LAYOUTS])
+
+
 def parse_transaction_date(col: Column | str) -> Column:
     """Parse date text into a zone-less timestamp; null when no layout gives a real date.
 
     Each layout is a strict shape test; the numbers come from one split of the
     text, so a row costs a few pattern tests and no per-part extraction.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    s = F.trim(c)
-    parts = F.split(s, "[-/ :]")
-    return F.coalesce(*[_layout_value(s, parts, *layout) for layout in DATE_LAYOUTS])
+    return parse_date_parts(*date_text_parts(col))
 
 
 def micros_between(start: Column, end: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segwise.functions.dates import parse_transaction_date
+from segwise.functions.dates import date_text_parts, parse_date_parts
 from segwise.functions.headers import CANONICAL, resolve_headers
 from segwise.functions.numbers import parse_plain_decimal
 
@@ -65,9 +65,11 @@ def _customer_present(c: Column) -> Column:
 def with_parsed_transactions(df: DataFrame) -> DataFrame:
     """Add ``_amount`` (decimal), ``_ts`` (timestamp) and ``reject_reason`` (null when the row is kept)."""
     require_columns(df, CANONICAL, "transaction cleaning")
+    text, parts = date_text_parts("transaction_date")
+    staged = df.withColumns({"_dtext": text, "_dparts": parts})
     amount = parse_plain_decimal("amount")
-    ts = parse_transaction_date("transaction_date")
-    out = df.withColumns({"_amount": amount, "_ts": ts})
+    ts = parse_date_parts(F.col("_dtext"), F.col("_dparts"))
+    out = staged.withColumns({"_amount": amount, "_ts": ts}).drop("_dtext", "_dparts")
     reason = (
         F.when(~_customer_present(F.col("customer_id")), F.lit("no_customer"))
         .when(F.col("_amount").isNull(), F.lit("bad_amount"))
@@ -115,7 +117,9 @@ def upload_rejects(df: DataFrame) -> DataFrame:
 
 def last_transaction_dates(df: DataFrame, keys: list[str]) -> DataFrame:
     """Latest readable date per ``keys`` + customer over the uncleaned rows (refunds and zero rows count)."""
-    parsed = df.select(*keys, "customer_id", parse_transaction_date("transaction_date").alias("_ts"))
+    text, parts = date_text_parts("transaction_date")
+    staged = df.select(*keys, "customer_id", text.alias("_dtext"), parts.alias("_dparts"))
+    parsed = staged.select(*keys, "customer_id", parse_date_parts(F.col("_dtext"), F.col("_dparts")).alias("_ts"))
     usable = parsed.filter(_customer_present(F.col("customer_id")) & F.col("_ts").isNotNull())
     return usable.groupBy(*keys, "customer_id").agg(F.to_date(F.max("_ts")).alias("last_transaction_date"))
 
