@@ -16,9 +16,13 @@ def strip_space(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def parse_plain_decimal(col: Column | str, precision: int = 20, scale: int = 4) -> Column:
-    """Text to ``decimal(precision, scale)``; null unless it is a plain decimal number."""
-    c = strip_space(F.col(col) if isinstance(col, str) else col)
+def parse_plain_decimal(col: Column | str, precision: int = 20, scale: int = 4, stripped: bool = False) -> Column:
+    """Text to ``decimal(precision, scale)``; null unless it is a plain decimal number.
+
+    With ``stripped`` the text has already lost its surrounding white space.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    c = c if stripped else strip_space(c)
     return F.when(c.rlike(PLAIN_DECIMAL), c.try_cast(f"decimal({precision},{scale})"))
 
 

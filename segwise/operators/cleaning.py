@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from segwise.functions.dates import date_text_parts, parse_date_parts
 from segwise.functions.headers import CANONICAL, resolve_headers
-from segwise.functions.numbers import parse_plain_decimal
+from segwise.functions.numbers import parse_plain_decimal, strip_space
 
 # Reject reasons, in the order they are checked.
 REJECT_REASONS = ["no_customer", "bad_amount", "non_positive_amount", "bad_date"]
@@ -66,10 +66,10 @@ def with_parsed_transactions(df: DataFrame) -> DataFrame:
     """Add ``_amount`` (decimal), ``_ts`` (timestamp) and ``reject_reason`` (null when the row is kept)."""
     require_columns(df, CANONICAL, "transaction cleaning")
     text, parts = date_text_parts("transaction_date")
-    staged = df.withColumns({"_dtext": text, "_dparts": parts})
-    amount = parse_plain_decimal("amount")
+    staged = df.withColumns({"_dtext": text, "_dparts": parts, "_atext": strip_space(F.col("amount"))})
+    amount = parse_plain_decimal(F.col("_atext"), stripped=True)
     ts = parse_date_parts(F.col("_dtext"), F.col("_dparts"))
-    out = staged.withColumns({"_amount": amount, "_ts": ts}).drop("_dtext", "_dparts")
+    out = staged.withColumns({"_amount": amount, "_ts": ts}).drop("_dtext", "_dparts", "_atext")
     reason = (
         F.when(~_customer_present(F.col("customer_id")), F.lit("no_customer"))
         .when(F.col("_amount").isNull(), F.lit("bad_amount"))
