@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segwise.functions.numbers import parse_lenient_double
-from segwise.operators.history import latest_by
 
 # Upper bound on the number of tenants attached to shared rows as a literal list.
 MAX_TENANTS = 100_000
