@@ -19,12 +19,15 @@ machine, the merge is computed with grouped aggregates and windows per key:
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segwise.functions.promotions import promotion_keys_array, promotion_keys_of_text
 from segwise.sources.model import SegmentationModel
 
+log = logging.getLogger(__name__)
 CAMPAIGN_COLUMNS = ["id", "promo_type", "cluster_id", "params", "active", "created_by", "created_at", "updated_at"]
 MAX_MERGE_ROUNDS = 50
 
@@ -177,6 +180,7 @@ def merge_campaigns(configs: DataFrame, changes: DataFrame) -> tuple[DataFrame,
         # When no delete names an id this round inserted, the next round would see the same
         # effective deletes and find the same inserts.
         reaches_new = deletes.join(new_inserts, deletes["target_id"] == new_inserts["new_id"], "left_semi").take(1)
+        log.debug("campaign merge round %d: %s inserts", len(round_caches), signature[0])
         if settled or rounds == 1 or not reaches_new:
             break
     else:
