@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from segwise.operators.campaigns import merge_campaigns
 from segwise.sources.tables import read_table
 from tests.conftest import data_dir
@@ -87,9 +89,10 @@ def test_merge_handles_reinserts_deletes_of_new_ids_and_null_keys(spark):
 CHANGE_SCHEMA_NAMES = [f.split()[0] for f in CHANGE_SCHEMA.split(", ")]
 
 
-def test_merge_of_the_test_tables_equals_the_fold(spark):
-    configs = read_table(spark, data_dir(), "promo_configs")
-    changes = read_table(spark, data_dir(), "promo_changes")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_merge_of_the_test_tables_equals_the_fold(spark, scale):
+    configs = read_table(spark, data_dir(scale), "promo_configs")
+    changes = read_table(spark, data_dir(scale), "promo_changes")
     merged, unknown = merge_campaigns(configs, changes)
     got = sorted(tuple(r[c] for c in COLS) for r in merged.collect())
     want, want_unknown = fold([r.asDict() for r in configs.collect()], [r.asDict() for r in changes.collect()])
