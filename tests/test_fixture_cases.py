@@ -161,3 +161,16 @@ def test_segment_any_transaction_table(spark):
     assert (out["C001"]["length"], out["C001"]["recency"], out["C002"]["recency"]) == (45, 1, 37)
     assert out["C002"]["last_transaction_date"].isoformat() == "2024-01-11"
     assert all(r["cluster"] is not None for r in out.values())
+
+
+def test_customer_page_clamps_page_and_size(spark):
+    rows = [(1, f"c{i:02d}", "S", 1, 1.0, dt.date(2018, 3, 1), i < 3) for i in range(25)]
+    directory = spark.createDataFrame(
+        rows, "tenant_id int, customer_id string, segment string, orders bigint, amount double, joined date, from_log boolean"
+    )
+    first = reports.customer_page(directory, page=1, per_page=10).orderBy("position").collect()
+    assert [r["customer_id"] for r in first[:4]] == ["c00", "c01", "c02", "c03"]  # log rows first, then by id
+    assert (first[0]["total"], first[0]["pages"], len(first)) == (25, 3, 10)
+    last = reports.customer_page(directory, page=9, per_page=10).orderBy("position").collect()
+    assert [r["customer_id"] for r in last] == [f"c{i:02d}" for i in range(20, 25)]
+    assert len(reports.customer_page(directory, page=1, per_page=500).collect()) == 25
