@@ -86,14 +86,17 @@ def clean_transactions(df: DataFrame, keep: list[str] | None = None) -> DataFram
     no readable date are dropped; empty invoices become null; repeats stay.
     """
     keep = [c for c in (keep or []) if c in df.columns]
-    parsed = with_parsed_transactions(df).filter(F.col("reject_reason").isNull())
-    return parsed.select(
-        *keep,
-        "customer_id",
+    parsed = with_parsed_transactions(df)
+    kept = F.struct(
         F.col("_ts").alias("transaction_ts"),
         F.when(F.col("invoice_id") != F.lit(""), F.col("invoice_id")).alias("invoice_id"),
         F.col("_amount").alias("amount"),
     )
+    # Kept rows are emitted by a generator (one element, or none for a rejected row)
+    # rather than filtered: Catalyst pushes a filter on parsed values below the parsing
+    # projection and parses every row again inside the filter.
+    one_or_none = F.array_compact(F.array(F.when(F.col("reject_reason").isNull(), kept)))
+    return parsed.select(*keep, "customer_id", F.inline(one_or_none))
 
 
 def upload_rejects(df: DataFrame) -> DataFrame:
