@@ -121,10 +121,15 @@ def upload_rejects(df: DataFrame) -> DataFrame:
 def last_transaction_dates(df: DataFrame, keys: list[str]) -> DataFrame:
     """Latest readable date per ``keys`` + customer over the uncleaned rows (refunds and zero rows count)."""
     text, parts = date_text_parts("transaction_date")
-    staged = df.select(*keys, "customer_id", text.alias("_dtext"), parts.alias("_dparts"))
+    named = df.filter(_customer_present(F.col("customer_id")))
+    staged = named.select(*keys, "customer_id", text.alias("_dtext"), parts.alias("_dparts"))
     parsed = staged.select(*keys, "customer_id", parse_date_parts(F.col("_dtext"), F.col("_dparts")).alias("_ts"))
-    usable = parsed.filter(_customer_present(F.col("customer_id")) & F.col("_ts").isNotNull())
-    return usable.groupBy(*keys, "customer_id").agg(F.to_date(F.max("_ts")).alias("last_transaction_date"))
+    # max ignores unreadable dates; customers with none are dropped after the aggregation,
+    # so no filter on the parsed date is pushed below (and repeated inside) the parser.
+    latest = parsed.groupBy(*keys, "customer_id").agg(F.max("_ts").alias("_last"))
+    return latest.filter(F.col("_last").isNotNull()).select(
+        *keys, "customer_id", F.to_date("_last").alias("last_transaction_date")
+    )
 
 
 def billable_lines(lines: DataFrame) -> DataFrame:
