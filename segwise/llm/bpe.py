@@ -30,7 +30,7 @@ WORD = regex.compile(
 #: Where a plain space has white space beside it, pieces between spaces are not independent.
 WIDE_SPACE = regex.compile(r" \p{White_Space}|\p{White_Space} | $")
 #: Distinct pieces of text whose ids each Python worker remembers.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
 
@@ -64,7 +64,7 @@ class ByteBpe:
         marks = sorted(self.special, key=len, reverse=True)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, marks)) + ")") if marks else None
         self.merge = lru_cache(REMEMBERED)(self._merge)
-        self.piece = lru_cache(REMEMBERED // 4)(self._piece)
+        self.piece = lru_cache(REMEMBERED // 2)(self._piece)
 
     def _merge(self, word: str) -> tuple[int, ...]:
         """Token ids of one word."""

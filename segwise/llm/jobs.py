@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segwise.llm import bpe, exact_dedup, ngram_join, quality, token_counts
+from segwise.llm import bpe, embeddings, exact_dedup, mixing, ngram_join, quality, secrets, token_counts
+from segwise.llm import page_text as pages
 from segwise.sources.tables import read_table
 
 
@@ -47,3 +48,24 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by three quarters or more."""
     return ngram_join.near_duplicates(spark, read_table(spark, tables_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in the interleaving of all sources."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    return mixing.mix_sources(docs).drop("text")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of credentials and random-looking strings in every document."""
+    return secrets.scan_secrets(read_table(spark, tables_dir, "documents"))
+
+
+def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return pages.extract_text(read_table(spark, tables_dir, "pages"))
+
+
+def vector_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of near-equal embeddings of the same label."""
+    return embeddings.link_vectors(read_table(spark, tables_dir, "embeddings"))

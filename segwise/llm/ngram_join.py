@@ -41,6 +41,8 @@ SHARED_CELLS, FEWEST_SHARED = 13.0, 10.0
 COMMON_SHARE, COMMON_TEXTS = 1 / 2000, 32
 #: Texts counted together when common shingles are sought.
 COUNTED_TOGETHER = 4096
+#: Size of the bit set that tells which documents are worth a second look.
+MEMBER_BITS = 1 << 23
 WORDS_OF_BITS = [f"bits{i}" for i in range(8)]
 
 
@@ -200,25 +202,44 @@ def _pairs(rows: DataFrame) -> DataFrame:
     return rows.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
+def _bit(doc_id: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(doc_id).cast("long")), F.lit(MEMBER_BITS))
+
+
+def _bitmap(wanted: DataFrame) -> np.ndarray:
+    """The values of ``wanted.bit`` as a bit set of fixed size (1 MB), gathered 4 KB at a time."""
+    parts = wanted.groupBy(F.floor(F.col("bit") / 32768).alias("part"))
+    parts = parts.agg(F.bitmap_construct_agg(F.col("bit") % 32768).alias("bits")).collect()
+    bitmap = np.zeros(MEMBER_BITS // 8, dtype=np.uint8)
+    for part, bits in parts:
+        bitmap[part * 4096 : (part + 1) * 4096] = np.frombuffer(bits, dtype=np.uint8)
+    return bitmap
+
+
 def verified(
     spark: SparkSession, docs: DataFrame, text: str, width: int, percent: int, firsts: DataFrame, pairs: DataFrame
 ) -> DataFrame:
     """The pairs whose full shingle sets reach the similarity.
 
     ``firsts(set_id, doc_id)`` names a document of each set; only documents that occur in
-    pairs are read again.
+    pairs are read again: a bit set of fixed size drops most others as they are read, and a
+    join the rest.
     """
 
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    wanted = stored(spark, wanted.join(firsts, "set_id").withColumn("bit", _bit("doc_id")), "sets-to-verify")
+    bits = spark.sparkContext.broadcast(_bitmap(wanted))
+
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            bit = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((bits.value[bit >> 3] >> (bit & 7)) & 1 == 1))
             found = list(shingles(batch.column(1).to_pylist(), width))
-            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(found)], ["set_id", "hashes"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(found)], ["doc_id", "hashes"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = stored(spark, wanted.join(firsts, "set_id"), "sets-to-verify")
-    texts = docs.select("doc_id", F.col(text).cast("string").alias("_text")).join(wanted, "doc_id")
-    sets = texts.select("set_id", "_text").mapInArrow(full_sets, "set_id long, hashes array<long>")
-    sets = stored(spark, sets, "shingle-sets")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col(text).cast("string"), _bit("doc_id"))
+    sets = texts.mapInArrow(full_sets, "doc_id long, hashes array<long>").join(wanted, "doc_id")
+    sets = stored(spark, sets.select("set_id", "hashes").dropDuplicates(["set_id"]), "shingle-sets")
     both = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("hashes").alias("x")), "a")
     both = both.join(sets.select(F.col("set_id").alias("b"), F.col("hashes").alias("y")), "b")
     common = F.size(F.array_intersect("x", "y"))

@@ -28,33 +28,32 @@ _SPACE = np.isin(_BYTES, [9, 10, 11, 12, 13, 32])
 _STOP = np.isin(_BYTES, [ord(c) for c in ".,;:?'\"()-"])
 _SIGN = ~(_LETTER | _DIGIT | _SPACE | _STOP)
 _CLASSES = np.stack([_LETTER, _UPPER, _DIGIT, _STOP, _SIGN]).astype(np.float64)
-STATISTICS = (
-    "letters", "capitals", "digits", "punctuation", "signs", "word length", "words", "distinct words", "repeated neighbours",
-)
+STATISTICS = ("letters", "capitals", "digits", "punctuation", "signs", "word length", "distinct words", "repeated neighbours")
+#: Plain prose that every text is taken to start with, so that a few words are no extreme case:
+#: its letters, capitals, digits, punctuation and signs, and its words, distinct and repeated in place.
+PROSE_BYTES, PROSE_WORDS = np.array([58.0, 2.0, 0.3, 1.7, 0.3]), (12.0, 11.0, 0.1)
 
 
 def document_statistics(texts: list[str | None]) -> np.ndarray:
     """One row of transformed statistics per text; shares become logits, counts logarithms.
 
-    Half a case is added to either side of each share, so empty and very short texts have
-    finite, undecided values.
+    Empty and very short texts have values close to those of plain prose.
     """
     rows = np.empty((len(texts), len(STATISTICS)))
-    logit = lambda part, whole: np.log((part + 0.5) / (whole - part + 0.5))
+    logit = lambda part, whole: np.log((part + 0.1) / (max(whole - part, 0.0) + 0.1))
     for i, (text, words) in enumerate(zip(texts, word_hashes(texts))):
         counts = np.bincount(np.frombuffer((text or "").encode("utf-8", "replace"), dtype=np.uint8), minlength=256)
-        letters, capitals, digits, stops, signs = _CLASSES @ counts
-        size, n = letters + digits + stops + signs, len(words)
+        letters, capitals, digits, stops, signs = _CLASSES @ counts + PROSE_BYTES
+        size, n = letters + digits + stops + signs, len(words) + PROSE_WORDS[0]
         rows[i] = (
             logit(letters, size),
             logit(capitals, letters),
             logit(digits, size),
             logit(stops, size),
             logit(signs, size),
-            np.log((size + 1) / (n + 1)),
-            np.log(n + 1),
-            logit(len(distinct(words)), n),
-            logit(np.count_nonzero(words[1:] == words[:-1]), max(n - 1, 0)),
+            np.log(size / n),
+            logit(len(distinct(words)) + PROSE_WORDS[1], n),
+            logit(np.count_nonzero(words[1:] == words[:-1]) + PROSE_WORDS[2], n),
         )
     return rows
 
