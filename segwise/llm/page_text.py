@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 
 from segwise.session import ship_package
 
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr br img".split())
+INLINE = frozenset(
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr br img"
+    " script style template noscript svg button select textarea".split()
+)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("script style noscript template head title svg math textarea select button iframe object audio video canvas".split())
 IN_HEAD = frozenset("title meta link script style base noscript template head".split())
