@@ -21,18 +21,16 @@ def np_memberships(z, centers, m):
 
 
 def np_fit(x, start, m, error, maxiter):
-    """Straightforward fuzzy c-means from starting centres (memberships, then centres, then test)."""
-    v = np.asarray(start, float)
-    u_prev, _ = np_memberships(x, v, m)
-    steps = 0
-    while True:
-        w = u_prev**m
-        v = (w.T @ x) / w.sum(0)[:, None]
-        steps += 1
-        u, d = np_memberships(x, v, m)
-        if np.linalg.norm(u - u_prev) < error or steps >= maxiter:
-            return v, steps, float(((u**m) * d * d).sum())
-        u_prev = u
+    """Fuzzy c-means step by step: memberships, centres, then the test on the change in memberships."""
+    v, before = np.asarray(start, float), None
+    for step in range(1, maxiter + 1):
+        u, _ = np_memberships(x, v, m)
+        v = ((u**m).T @ x) / (u**m).sum(0)[:, None]
+        if before is not None and np.linalg.norm(u - before) < error:
+            break
+        before = u
+    u, d = np_memberships(x, v, m)
+    return v, step, float(((u**m) * d * d).sum())
 
 
 def test_scoring_matches_numpy(spark):
