@@ -25,11 +25,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segwise.functions.promotions import promotion_keys_array, promotion_keys_of_text
+from segwise.session import stored
 from segwise.sources.model import SegmentationModel
 
 log = logging.getLogger(__name__)
 CAMPAIGN_COLUMNS = ["id", "promo_type", "cluster_id", "params", "active", "created_by", "created_at", "updated_at"]
-MAX_MERGE_ROUNDS = 50
 
 
 def active_campaigns(configs: DataFrame, model: SegmentationModel, catalog_patterns: set[str]) -> DataFrame:
@@ -138,18 +138,18 @@ def _normalise_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
 def merge_campaigns(configs: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply change records to the campaign table; returns (merged table, deletes of unknown ids).
 
-    Both results come back cached and materialised (call ``unpersist`` when done);
-    the caches of the intermediate rounds are already released.
-
-    The change log and the table are not collected: each round is a handful of
-    aggregations and windows partitioned by key.  Only the scalar largest
-    starting id reaches the driver.
+    Which upserts insert a row depends on earlier deletes, and which rows a delete meets on
+    earlier inserts.  Every round works out the inserts from what the last round knew and
+    settles at least the next such dependency in time order, so the rounds end by themselves:
+    after one more than the longest chain of rows created and deleted under one key.  Each
+    round is written to the shared folder, so a late round costs no more than the first.
+    Only the largest starting id reaches the driver.
     """
     spark = configs.sparkSession
     start_max = configs.agg(F.max("id")).first()[0] or 0
     upserts, deletes = _normalise_changes(changes)
-    upserts = upserts.cache()
-    deletes = deletes.cache()
+    upserts = stored(spark, upserts, "campaign-upserts")
+    deletes = stored(spark, deletes, "campaign-deletes")
     initial = configs.select(
         "id",
         F.lit(None).cast(upserts.schema["seq"].dataType).alias("born"),
@@ -157,51 +157,34 @@ def merge_campaigns(configs: DataFrame, changes: DataFrame) -> tuple[DataFrame,
         "promo_type",
         (F.col("cluster_id").isNotNull() & F.col("promo_type").isNotNull()).alias("keyed"),
     )
+    # Only deletes aimed past the starting ids can hit a row that the log inserts.
+    late = deletes.filter(F.col("target_id") > F.lit(start_max)).select(F.col("target_id").alias("new_id"))
+    late = stored(spark, late.distinct(), "campaign-late-targets")
     inserts = spark.createDataFrame([], "change_id bigint, new_id bigint")
-    round_caches: list[DataFrame] = []
-    previous_signature = None
-    # Only deletes aimed past the starting ids can hit a row inserted by the log; without
-    # them the first round already settles the inserts.
-    rounds = MAX_MERGE_ROUNDS if deletes.filter(F.col("target_id") > F.lit(start_max)).take(1) else 1
-    for _ in range(rounds):
+    reached = None
+    while True:
         born = upserts.join(inserts, "change_id").select(
             F.col("new_id").alias("id"), F.col("seq").alias("born"), "cluster_id", "promo_type", "keyed"
         )
-        ids = initial.unionByName(born)
-        effective = _effective_deletes(ids, deletes)
-        new_inserts = _find_inserts(configs, upserts, effective, ids, start_max).cache()
-        round_caches.append(new_inserts)
-        signature = new_inserts.agg(
-            F.count(F.lit(1)), F.sum(F.xxhash64("change_id", "new_id").bitwiseAND(F.lit(0xFFFFFFF)))
-        ).first()
-        settled = signature == previous_signature
-        previous_signature = signature
-        inserts = new_inserts
-        # When no delete names an id this round inserted, the next round would see the same
-        # effective deletes and find the same inserts.
-        reaches_new = deletes.join(new_inserts, deletes["target_id"] == new_inserts["new_id"], "left_semi").take(1)
-        log.debug("campaign merge round %d: %s inserts", len(round_caches), signature[0])
-        if settled or rounds == 1 or not reaches_new:
+        effective = _effective_deletes(initial.unionByName(born), deletes)
+        inserts = stored(spark, _find_inserts(configs, upserts, effective, start_max), "campaign-inserts")
+        # The next round differs only if deletes now meet other inserted rows than before.
+        met = inserts.join(late, "new_id", "left_semi")
+        now = tuple(met.agg(F.count("*"), F.sum(F.xxhash64("change_id", "new_id").cast("decimal(38,0)"))).first())
+        log.debug("campaign merge: deletes meet %s inserted rows", now[0])
+        if now == reached or not now[0] and reached is None:
             break
-    else:
-        raise RuntimeError("campaign merge did not settle; the change log is inconsistent")
+        reached = now
     born = upserts.join(inserts, "change_id").select(
         F.col("new_id").alias("id"), F.col("seq").alias("born"), "cluster_id", "promo_type", "keyed"
     )
     ids = initial.unionByName(born)
     effective = _effective_deletes(ids, deletes)
-    merged = _final_rows(configs, upserts, inserts, effective).cache()
-    unknown = (
-        deletes.join(effective.select("change_id"), "change_id", "left_anti")
-        .select("change_id", "target_id", F.col("seq.t").alias("changed_at"))
-        .cache()
+    merged = stored(spark, _final_rows(configs, upserts, inserts, effective), "campaign-merge")
+    unknown = deletes.join(effective.select("change_id"), "change_id", "left_anti").select(
+        "change_id", "target_id", F.col("seq.t").alias("changed_at")
     )
-    merged.count()
-    unknown.count()
-    # The outputs are materialised; the intermediate caches of the rounds are released.
-    for df in (upserts, deletes, *round_caches):
-        df.unpersist()
-    return merged, unknown
+    return merged, stored(spark, unknown, "campaign-unknown-deletes")
 
 
 def _effective_deletes(ids: DataFrame, deletes: DataFrame) -> DataFrame:
@@ -222,7 +205,7 @@ def _effective_deletes(ids: DataFrame, deletes: DataFrame) -> DataFrame:
     )
 
 
-def _find_inserts(configs, upserts, effective, ids, start_max) -> DataFrame:
+def _find_inserts(configs, upserts, effective, start_max) -> DataFrame:
     """Upserts that insert, numbered by their position among all inserts of the log."""
     key = ["cluster_id", "promo_type"]
     initial_count = (

@@ -49,16 +49,22 @@ def rank_promotions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_campaigns(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the change records and write the merged table as a new version; returns it.
 
-    Deletes whose target id is unknown when applied are logged as a warning.
+    Deletes whose target id was unknown when applied are written in full beside the version,
+    in ``<table>_unknown_deletes``, and their number is logged.
     """
     configs = read_table(spark, tables_dir, "promo_configs")
     changes = read_table(spark, tables_dir, "promo_changes")
-    merged, unknown = campaigns.merge_campaigns(configs, changes)
-    for row in unknown.limit(1000).collect():
-        log.warning("delete %s targets unknown campaign id %s", row["change_id"], row["target_id"])
     base = out_dir or os.path.join(shared_dir(spark), "promo_configs")
-    path = f"{base}/version={new_run_id()}"
+    return spark.read.parquet(publish_merge(configs, changes, base, new_run_id()))
+
+
+def publish_merge(configs: DataFrame, changes: DataFrame, base: str, version: str) -> str:
+    """Merge, report unknown deletes and write the new version; returns its folder."""
+    merged, unknown = campaigns.merge_campaigns(configs, changes)
+    report = f"{base.rstrip('/')}_unknown_deletes/version={version}"
+    unknown.write.mode("errorifexists").parquet(report)
+    if missed := unknown.count():
+        log.warning("%d deletes target unknown campaign ids; see %s", missed, report)
+    path = f"{base}/version={version}"
     merged.write.mode("errorifexists").parquet(path)
-    merged.unpersist()
-    unknown.unpersist()
-    return spark.read.parquet(path)
+    return path

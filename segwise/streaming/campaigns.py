@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segwise.operators.campaigns import merge_campaigns
+from segwise.plans.campaigns import publish_merge
 from segwise.sources.results import new_run_id
 from segwise.sources.snapshot import latest_version
 
@@ -38,10 +38,7 @@ def start_campaign_changes(
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("append").parquet(log_dir)
-        merged, unknown = merge_campaigns(configs, change_log(spark, log_dir, source_schema))
-        merged.write.mode("errorifexists").parquet(f"{table_dir}/version={new_run_id()}-e{epoch_id:012d}")
-        merged.unpersist()
-        unknown.unpersist()
+        publish_merge(configs, change_log(spark, log_dir, source_schema), table_dir, f"{new_run_id()}-e{epoch_id:012d}")
 
     return (
         stream.writeStream.foreachBatch(write)

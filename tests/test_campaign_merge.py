@@ -103,3 +103,16 @@ def test_merge_of_the_test_tables_equals_the_fold(spark, scale):
 def test_merge_without_changes_keeps_the_table(spark):
     configs = [(1, "kupon", 0, "{}", True, "ops", t(1), None)]
     assert _run(spark, configs, []) == fold([dict(zip(COLS, c)) for c in configs], [])
+
+
+def test_long_chains_of_rows_created_and_deleted_equal_the_fold(spark):
+    configs = [(1, "kupon", 0, "{}", True, "ops", t(1), None)]
+    changes = [(1, "delete", 1, None, None, None, None, "a", t(2))]
+    for n in range(12):
+        at = t(3) + dt.timedelta(minutes=n)
+        changes.append((10 + 2 * n, "upsert", None, "kupon", 0, f'{{"n": {n}}}', None, "a", at))
+        changes.append((11 + 2 * n, "delete", 2 + n, None, None, None, None, "a", at))
+    changes.append((90, "upsert", None, "kupon", 0, None, None, "b", t(9)))
+    assert _run(spark, configs, changes) == fold(
+        [dict(zip(COLS, c)) for c in configs], [dict(zip(CHANGE_SCHEMA_NAMES, c)) for c in changes]
+    )
