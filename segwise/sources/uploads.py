@@ -66,15 +66,17 @@ def read_json_transactions(
 
     Submissions are folders partitioned by ``partition_schema`` (by default the
     tenant and the submission's name); without a name the record's file path
-    names the submission.  A record missing a required key keeps a null there
-    and is dropped by cleaning.
+    names the submission.  Lines that are no JSON object or lack one of the four
+    keys are dropped; a key whose value is null stays null.
     """
-    raw = (
-        spark.read.schema(f"{JSON_SCHEMA}, {partition_schema}")
-        .option("mode", "PERMISSIVE")
-        .json(path)
-    )
-    return raw.withColumn("source_file", F.coalesce(F.col("source_file"), F.col("_metadata.file_path")))
+    lines = spark.read.schema(f"value string, {partition_schema}").text(path)
+    fields = F.from_json("value", JSON_SCHEMA)
+    keys = F.json_object_keys("value")
+    required = [part.split()[0] for part in JSON_SCHEMA.split(", ")]
+    complete = lines.where(F.size(F.array_intersect(keys, F.array(*map(F.lit, required)))) == len(required))
+    name = F.coalesce(F.col("source_file"), F.col("_metadata.file_path"))
+    others = [c for c in lines.columns if c not in ("value", "source_file")]
+    return complete.select(fields.alias("_r"), *others, name.alias("source_file")).select("_r.*", *others, "source_file")
 
 
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")

@@ -9,7 +9,7 @@ from segwise.operators import cleaning, history, scoring
 from segwise.plans import customers
 from segwise.plans.history import flatten_results
 from segwise.sources import model as model_tables
-from segwise.sources.uploads import accepted_files, read_transactions, rejected_files
+from segwise.sources.uploads import accepted_files, read_json_transactions, read_transactions, rejected_files
 from tests.conftest import data_dir
 
 
@@ -68,3 +68,18 @@ def test_absent_baseline_is_empty(spark, tmp_path):
             os.symlink(os.path.join(data_dir(), name), tmp_path / name)
     assert customers.raw_baseline(spark, str(tmp_path)).count() == 0
     assert customers.tenant_kpis(spark, str(tmp_path)).count() > 0
+
+
+def test_json_records_need_every_key_but_may_hold_nulls(spark, tmp_path):
+    folder = tmp_path / "tenant_id=3" / "source_file=s1"
+    folder.mkdir(parents=True)
+    # Made-up submissions: complete, with a null invoice, without the invoice key, and no JSON.
+    lines = [
+        '{"customer_id": "A", "transaction_date": "2024-01-01", "invoice_id": "I1", "amount": "5"}',
+        '{"customer_id": "B", "transaction_date": "2024-01-01", "invoice_id": null, "amount": "5", "note": "x"}',
+        '{"customer_id": "C", "transaction_date": "2024-01-01", "amount": "5"}',
+        "not json",
+    ]
+    (folder / "part.json").write_text("\n".join(lines))
+    rows = sorted(read_json_transactions(spark, str(tmp_path)).collect())
+    assert [(r.customer_id, r.invoice_id, r.tenant_id, r.source_file) for r in rows] == [("A", "I1", 3, "s1"), ("B", None, 3, "s1")]
