@@ -7,7 +7,7 @@ their summed sizes.  Two such bounds are used:
 
 * *Pigeonhole join.*  Texts of one size band share a cell count that is chosen so that
   linked texts keep whole cells in common; equal cells are join keys.  The chance that a
-  pair exactly at the threshold has none is below 1 in 100,000 and falls steeply above it.
+  pair exactly at the threshold has none is below 1 in 10,000 and falls steeply above it.
 * *Hamming filter.*  A 512-bit sketch per text rejects joined pairs whose bits differ too
   often, without a look at the sets.
 
