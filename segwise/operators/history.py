@@ -84,6 +84,20 @@ def lookup_results(flat: DataFrame, keys: DataFrame) -> DataFrame:
     return latest_per_batch_customer(found)
 
 
+def answer_requests(requests: DataFrame, results: DataFrame) -> DataFrame:
+    """One row per request with the newest stored result of its tenant, batch and customer.
+
+    Only results whose key was asked for are reduced to their newest row; a request without a
+    match, or with a null in its key, has ``found`` false and nulls after it.
+    """
+    keys = ["tenant_id", "batch_id", "customer_id"]
+    given = ["result_id", "cluster", "pattern", "segment", "recommendation", "fuzzy_membership", "lrfm", "source", "created_at"]
+    asked = results.join(requests.select(*keys).distinct(), keys, "left_semi")
+    newest = asked.groupBy(*keys).agg(F.max_by(F.struct(*given), F.struct("created_at", "result_id")).alias("_r"))
+    found = F.col("_r").isNotNull().alias("found")
+    return requests.join(newest, keys, "left").select("request_id", *keys, found, *(F.col(f"_r.{c}") for c in given))
+
+
 def top_per_group(df: DataFrame, groups: list[str], order, limit: int, offset: int = 0) -> DataFrame:
     """Rows ``offset+1 .. offset+limit`` of each group under ``order``, numbered from 1 as ``position``."""
     w = Window.partitionBy(*groups).orderBy(*order)

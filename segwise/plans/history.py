@@ -44,6 +44,11 @@ def batch_history(spark: SparkSession, tables_dir: str, limit: int = 50) -> Data
     return history.batch_history(scoring_log(spark, tables_dir), limit)
 
 
+def lookup_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest stored result for every request of the request table."""
+    return history.answer_requests(read_table(spark, tables_dir, "result_requests"), scoring_log(spark, tables_dir))
+
+
 def score_lrfm_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rescore every stored LRFM record with the deployed model and flag changed clusters."""
     model = model_tables.load_model(spark, tables_dir)

@@ -17,6 +17,7 @@ TABLES = [
     "payment_uploads_local",
     "baseline_snapshot",
     "scoring_log",
+    "result_requests",
     "promo_configs",
     "promo_changes",
     "model_scaler",
