@@ -75,11 +75,13 @@ def reply_paths(messages: DataFrame, best: int = 1) -> DataFrame:
     paths = leaves.withColumn("branch", rank).where(F.col("branch") <= best)
     paths = paths.select("tree", "branch", F.col("node").alias("leaf"), "node", F.col("steps").alias("depth"))
     # From the longest jumps to the shortest, add what lies that far above the messages found so far.
+    # Each step is written, as its plan would otherwise hold that of the step before twice.
+    paths = stored(spark, paths, "reply-paths")
     for level in reversed(levels[:-1]):
         jump = level.where("up is not null").select("tree", "node", "up", "steps")
         higher = paths.join(jump, ["tree", "node"]).select("tree", "branch", "leaf", F.col("up").alias("node"), (F.col("depth") - F.col("steps")).alias("depth"))
-        paths = paths.union(higher)
-    return stored(spark, paths, "reply-paths")
+        paths = stored(spark, paths.union(higher), "reply-paths")
+    return paths
 
 
 def format_conversations(messages: DataFrame, best: int = 1, learn_from: str = "assistant") -> DataFrame:
