@@ -47,7 +47,7 @@ def reply_paths(messages: DataFrame, best: int = 1) -> DataFrame:
     A path's score is the sum of its messages' scores (null: 0); equal scores go to the longer
     path, then to the smaller leaf.  ``branch`` is the path's rank and ``depth`` starts at 1.  A
     message whose parent does not exist starts a tree of its own under the same key; messages
-    that answer each other in a circle have no leaf and yield nothing.
+    that answer each other in a circle are an error.
     """
     spark = messages.sparkSession
     nodes = messages.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
@@ -56,29 +56,38 @@ def reply_paths(messages: DataFrame, best: int = 1) -> DataFrame:
     jumps = nodes.join(real, ["tree", "parent"], "left").select(
         "tree", "node", F.expr("if(real, parent, null)").alias("up"), "score", F.lit(1).cast("long").alias("steps")
     )
-    levels = [stored(spark, jumps, "reply-jumps")]
-    while not levels[-1].where("up is not null").isEmpty():
-        last = levels[-1]
-        above = last.select("tree", F.col("node").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"), F.col("steps").alias("further"))
-        jumps = last.join(above, ["tree", "up"], "left").select(
+    # Messages whose jump has passed their root are finished and only looked up from then on.
+    jumps = stored(spark, jumps, "reply-jumps")
+    levels, finished = [], jumps.where("up is null")
+    while not (waiting := jumps.where("up is not null")).isEmpty():
+        if len(levels) > 62:
+            raise ValueError("messages answer each other in a circle")
+        levels.append(waiting)
+        above = finished.union(waiting).select(
+            "tree",
+            F.col("node").alias("up"),
+            F.col("up").alias("next"),
+            F.col("score").alias("more"),
+            F.col("steps").alias("further"),
+        )
+        jumps = waiting.join(above, ["tree", "up"]).select(
             "tree",
             "node",
             F.col("next").alias("up"),
-            (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-            (F.col("steps") + F.coalesce("further", F.lit(0))).alias("steps"),
+            (F.col("score") + F.col("more")).alias("score"),
+            (F.col("steps") + F.col("further")).alias("steps"),
         )
-        levels.append(stored(spark, jumps, "reply-jumps"))
-        if len(levels) > 62:
-            raise ValueError("messages answer each other in a circle")
-    leaves = levels[-1].join(nodes.select("tree", F.col("parent").alias("node")), ["tree", "node"], "left_anti")
+        jumps = stored(spark, jumps, "reply-jumps")
+        finished = finished.union(jumps.where("up is null"))
+    leaves = finished.join(nodes.select("tree", F.col("parent").alias("node")), ["tree", "node"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("steps"), "node"))
     paths = leaves.withColumn("branch", rank).where(F.col("branch") <= best)
     paths = paths.select("tree", "branch", F.col("node").alias("leaf"), "node", F.col("steps").alias("depth"))
     # From the longest jumps to the shortest, add what lies that far above the messages found so far.
     # Each step is written, as its plan would otherwise hold that of the step before twice.
     paths = stored(spark, paths, "reply-paths")
-    for level in reversed(levels[:-1]):
-        jump = level.where("up is not null").select("tree", "node", "up", "steps")
+    for level in reversed(levels):
+        jump = level.select("tree", "node", "up", "steps")
         higher = paths.join(jump, ["tree", "node"]).select("tree", "branch", "leaf", F.col("up").alias("node"), (F.col("depth") - F.col("steps")).alias("depth"))
         paths = stored(spark, paths.union(higher), "reply-paths")
     return paths
