@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segwise.functions.dates import ntz_literal, whole_days
@@ -114,6 +114,46 @@ def lrfm_from_lines(billable: DataFrame) -> DataFrame:
     )
 
 
+def monthly_lrfm(billable: DataFrame) -> DataFrame:
+    """LRFM per shopper at the end of every month that has a line, over the lines up to then.
+
+    Lines are summed per shopper and month, running totals carry them forward, and months
+    without a purchase repeat the last totals, so no line is counted once per later month.
+    An order counts in the month of its first line.
+    """
+    usable = billable.filter("user_id is not null and order_date is not null")
+    usable = usable.select(F.col("user_id").alias("customer_id"), "order_id", "order_date", "line_total", F.last_day("order_date").alias("month"))
+    spent = usable.groupBy("customer_id", "month").agg(
+        F.min("order_date").alias("first"), F.max("order_date").alias("last"), F.sum("line_total").alias("spent")
+    )
+    # A null order id is no order.
+    orders = usable.where("order_id is not null").groupBy("customer_id", "order_id").agg(F.min("month").alias("month"))
+    orders = orders.groupBy("customer_id", "month").agg(F.count("*").alias("orders"))
+    bought = spent.join(orders, ["customer_id", "month"], "left")
+    shopper = Window.partitionBy("customer_id").orderBy("month")
+    running = bought.select(
+        "customer_id",
+        "month",
+        F.lead("month").over(shopper).alias("until"),
+        F.min("first").over(shopper).alias("first"),
+        "last",
+        F.coalesce(F.sum("orders").over(shopper), F.lit(0)).alias("frequency"),
+        F.sum("spent").over(shopper).alias("monetary"),
+    )
+    # The calendar: one row for each month.
+    months = usable.select(F.col("month").alias("snapshot_date")).distinct().agg(F.sort_array(F.collect_list("snapshot_date")).alias("months"))
+    valid = F.filter("months", lambda m: (m >= F.col("month")) & (F.col("until").isNull() | (m < F.col("until"))))
+    dated = running.join(F.broadcast(months)).withColumn("snapshot_date", F.explode(valid))
+    return dated.select(
+        "snapshot_date",
+        "customer_id",
+        F.datediff("last", "first").cast("long").alias("length"),
+        (F.datediff("snapshot_date", "last") + 1).cast("long").alias("recency"),
+        F.col("frequency").cast("long").alias("frequency"),
+        F.col("monetary").cast("double").alias("monetary"),
+    )
+
+
 def lrfm_from_raw(
     raw: DataFrame,
     keys: list[str],

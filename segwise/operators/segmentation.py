@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segwise.operators.lrfm import lrfm_from_raw
-from segwise.operators.scoring import score
+from segwise.operators.scoring import LRFM_COLUMNS, score
 from segwise.sources.model import SegmentationModel
 from segwise.sources.results import RESULT_COLUMNS
 from segwise.sources.uploads import accepted_files
@@ -28,13 +28,20 @@ def upload_lrfm(raw: DataFrame) -> DataFrame:
 def segment_uploads(raw: DataFrame, model: SegmentationModel, source: str = "file") -> DataFrame:
     """Score every accepted upload file per customer; rows shaped for the result log.
 
+    Files whose extension is not csv, xls or xlsx are refused.
+    """
+    return segment_batches(accepted_files(raw), model, source)
+
+
+def segment_batches(raw: DataFrame, model: SegmentationModel, source: str) -> DataFrame:
+    """Score every batch per customer, whatever its name; rows shaped for the result log.
+
     ``raw`` holds ``source_file, tenant_id, uploaded_at`` and the four canonical
-    text columns.  Files whose extension is not csv, xls or xlsx are refused.
-    One aggregation gives LRFM and the last transaction date (over the
-    uncleaned rows) per file and customer.
+    text columns.  One aggregation gives LRFM and the last transaction date (over
+    the uncleaned rows) per file and customer.
     """
     per = lrfm_from_raw(
-        accepted_files(raw),
+        raw,
         keys=["source_file"],
         carry={"tenant_id": "min", "uploaded_at": "min"},
         with_last_date=True,
@@ -60,6 +67,22 @@ def segment_uploads(raw: DataFrame, model: SegmentationModel, source: str = "fil
     ).select(*RESULT_COLUMNS)
 
 
+def score_submitted(records: DataFrame, model: SegmentationModel) -> DataFrame:
+    """Score LRFM records given as JSON text ``lrfm`` with the numbers L, R, F and M.
+
+    A record that is no JSON object, lacks one of the numbers or cannot be scored has a ``problem``.
+    """
+    given = F.from_json("lrfm", "L double, R double, F double, M double").alias("_given")
+    names = dict(zip(LRFM_COLUMNS, "LRFM"))
+    parsed = records.select("*", given, F.json_object_keys("lrfm").isNotNull().alias("_object"))
+    scored = score(parsed.withColumns({name: F.col(f"_given.{key}") for name, key in names.items()}), model)
+    complete = F.expr(" and ".join(f"{name} is not null" for name in names))
+    problem = (
+        F.when(~F.col("_object"), "not a JSON object").when(~complete, "a number is missing").when(F.col("cluster").isNull(), "no cluster fits")
+    )
+    return scored.withColumn("problem", problem).drop("_given", "_object")
+
+
 def segment_transactions(
     raw: DataFrame,
     model: SegmentationModel,

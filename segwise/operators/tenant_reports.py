@@ -17,6 +17,8 @@ period and segment, then copied to each tenant.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -109,6 +111,67 @@ def segment_trends(log_events: DataFrame, base_events: DataFrame, tenants: list,
     )
 
 
+def trend_ranges(requests: list[tuple[str, dt.date | None, dt.date | None]], today: dt.date) -> list[tuple[str, dt.date, dt.date, str]]:
+    """The name, start, end and grain of each request for trends; both ends count.
+
+    A missing end is ``today`` and a missing start gives 30 dates.  Ranges of up to 31 days are
+    told by day, up to 365 by week (from Monday), longer ones by month.
+    """
+    asked = []
+    for name, start, end in requests:
+        end = end or today
+        start = start or end - dt.timedelta(days=29)
+        days = (end - start).days
+        asked.append((name, start, end, "day" if days <= 31 else "week" if days <= 365 else "month"))
+    return asked
+
+
+def trends_on_request(daily: DataFrame, asked: list[tuple[str, dt.date, dt.date, str]]) -> DataFrame:
+    """Answer trend requests (see ``trend_ranges``) from daily event counts per tenant and segment."""
+    ranges = daily.sparkSession.createDataFrame(asked, "request string, start date, end date, grain string")
+    found = daily.join(F.broadcast(ranges), F.col("period_start").between(F.col("start"), F.col("end")))
+    period = F.when(F.col("grain") == "day", F.col("period_start")).otherwise(F.expr("cast(date_trunc(grain, period_start) as date)"))
+    counted = found.groupBy("request", "tenant_id", "grain", period.alias("period_start"), "segment").agg(F.sum("events").alias("events"))
+    label = F.when(F.col("grain") == "month", F.date_format("period_start", "MMM yyyy")).otherwise(F.date_format("period_start", "dd MMM"))
+    return counted.select("request", "tenant_id", "grain", "period_start", label.alias("label"), "segment", "events")
+
+
+def kpi_changes(flat: DataFrame, clean_base: DataFrame) -> DataFrame:
+    """Customer count and mean monetary value of each tenant at its months' ends, with percent changes.
+
+    A customer's newest scoring of a month replaces what the tenant knew of the customer before:
+    an earlier scoring or the shared baseline.  Summing these differences over the months gives
+    the totals, so no month looks at all customers again.
+    """
+    dated = flat.where("created_at is not null").withColumn("month", F.trunc("created_at", "month"))
+    newest = dated.groupBy("tenant_id", "customer_id", "month").agg(
+        F.max_by(_exact("monetary"), F.struct("created_at", "result_id")).alias("m")
+    )
+    known = F.lag(F.struct("m")).over(Window.partitionBy("tenant_id", "customer_id").orderBy("month"))
+    base = clean_base.where("customer_id is not null").select("customer_id", _exact("monetary").alias("base"), F.lit(True).alias("in_base"))
+    steps = newest.withColumn("known", known).join(base, "customer_id", "left")
+    none = F.lit(0).cast("decimal(30,8)")
+    before = F.when(F.col("known").isNotNull(), F.col("known.m")).otherwise(F.col("base"))
+    added = F.when(F.col("known").isNull() & F.col("in_base").isNull(), 1).otherwise(0)
+    monthly = steps.groupBy("tenant_id", "month").agg(
+        F.sum(added).alias("n"), F.sum(F.coalesce("m", none) - F.coalesce(before, none)).alias("m")
+    )
+    shared = clean_base.agg(F.count("*").alias("base_n"), F.coalesce(F.sum(_exact("monetary")), none).alias("base_m"))
+    so_far = Window.partitionBy("tenant_id").orderBy("month")
+    n = F.sum("n").over(so_far) + F.col("base_n")
+    # One row holds the totals of the baseline.
+    totals = monthly.join(F.broadcast(shared)).select("tenant_id", "month", n.alias("total_customers"), (F.sum("m").over(so_far) + F.col("base_m")).alias("m"))
+    values = totals.withColumn("avg_monetary", (F.col("m") / F.col("total_customers")).cast("double"))
+
+    def change(name: str) -> Column:
+        now, last = F.col(name), F.lag(name).over(so_far)
+        grown = F.when(now > 0, 100.0).otherwise(0.0)
+        return F.when(last == 0, grown).otherwise(F.round((now - last) / last * 100, 2))
+
+    changes = change("total_customers").alias("customers_change"), change("avg_monetary").alias("monetary_change")
+    return values.select("tenant_id", "month", "total_customers", "avg_monetary", *changes)
+
+
 def segment_distribution(
     flat: DataFrame, log: DataFrame, clean_base: DataFrame, tenants: list, max_frequency: float = 10
 ) -> DataFrame:

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from segwise.operators import campaigns
 from segwise.plans.history import latest_results, scoring_log
 from segwise.plans.modeling import score_baseline
-from segwise.session import shared_dir
+from segwise.session import output_dir
 from segwise.sources import model as model_tables
 from segwise.sources.results import new_run_id
 from segwise.sources.tables import read_table
@@ -54,7 +53,7 @@ def merge_campaigns(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """
     configs = read_table(spark, tables_dir, "promo_configs")
     changes = read_table(spark, tables_dir, "promo_changes")
-    base = out_dir or os.path.join(shared_dir(spark), "promo_configs")
+    base = out_dir or output_dir(spark, "promo_configs")
     return spark.read.parquet(publish_merge(configs, changes, base, new_run_id()))
 
 

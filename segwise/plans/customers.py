@@ -18,6 +18,16 @@ DAILY_RANGE = (dt.date(2018, 3, 1), dt.date(2018, 3, 31))
 WEEKLY_RANGE = (dt.date(2018, 1, 1), dt.date(2018, 6, 30))
 MONTHLY_RANGE = (dt.date(2017, 7, 1), dt.date(2018, 12, 31))
 SCATTER_SEED = 42
+# Trend requests as a dashboard sends them (name, start, end), and the day they are sent on.
+TODAY = dt.date(2018, 6, 30)
+TREND_REQUESTS = [
+    ("a", None, None),
+    ("b", None, dt.date(2018, 4, 30)),
+    ("c", dt.date(2018, 3, 1), dt.date(2018, 4, 1)),
+    ("d", dt.date(2018, 3, 1), dt.date(2018, 4, 2)),
+    ("e", dt.date(2017, 7, 1), dt.date(2018, 7, 1)),
+    ("f", dt.date(2017, 6, 30), dt.date(2018, 7, 1)),
+]
 
 
 BASELINE_SCHEMA = (
@@ -92,6 +102,21 @@ def _trends(spark, tables_dir, date_range, grain) -> DataFrame:
     )
 
 
+def segment_trends_on_request(spark: SparkSession, tables_dir: str, requests=TREND_REQUESTS, today: dt.date = TODAY) -> DataFrame:
+    """Segment trends for any date range or none, by day, week or month as its length suggests.
+
+    Events are counted per day once for all requests.
+    """
+    asked = tenant_reports.trend_ranges(requests, today)
+    whole = min(start for _, start, _, _ in asked), max(end for _, _, end, _ in asked)
+    return tenant_reports.trends_on_request(_trends(spark, tables_dir, whole, "day"), asked)
+
+
+def kpi_period_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month change of each tenant's customer count and mean monetary value."""
+    return tenant_reports.kpi_changes(flatten_results(spark, tables_dir), clean_baseline(spark, tables_dir))
+
+
 def _segment_totals(spark, tables_dir) -> DataFrame:
     return tenant_reports.segment_totals(
         latest_results(spark, tables_dir), clean_baseline(spark, tables_dir), _tenants(spark, tables_dir)

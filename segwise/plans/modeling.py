@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segwise.operators import cleaning, fcm, population, profiling, scoring
-from segwise.plans.lines import lrfm_from_lines, order_lines
-from segwise.session import shared_dir
+from segwise.operators.lrfm import monthly_lrfm
+from segwise.plans.lines import billable_lines, lrfm_from_lines, order_lines
+from segwise.session import output_dir, shared_dir
 from segwise.sources import model as model_tables
 from segwise.sources.snapshot import compact_layout, full_layout, write_snapshot
 from segwise.sources.tables import read_table
@@ -45,6 +46,13 @@ def scored_shoppers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.score(lrfm_from_lines(spark, tables_dir), deployed_model(spark, tables_dir))
 
 
+def monthly_segment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every shopper's segment at each month's end, from the orders up to then, with the one before."""
+    scored = scoring.score(monthly_lrfm(billable_lines(spark, tables_dir)), deployed_model(spark, tables_dir))
+    before = F.lag("segment").over(Window.partitionBy("customer_id").orderBy("snapshot_date"))
+    return scored.select("snapshot_date", "customer_id", *scoring.LRFM_COLUMNS, "cluster", "segment", before.alias("previous_segment"))
+
+
 def scored_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scored shoppers materialised in the shared folder (lineage cut), for the profiles.
 
@@ -58,7 +66,7 @@ def scored_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_baseline_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every shopper and write the full baseline snapshot as a new version; returns it."""
     snapshot = full_layout(scored_shoppers(spark, tables_dir))
-    base = out_dir or os.path.join(shared_dir(spark), "baseline_snapshot_full")
+    base = out_dir or output_dir(spark, "baseline_snapshot_full")
     path = write_snapshot(snapshot, base)
     return spark.read.parquet(path)
 
@@ -66,7 +74,7 @@ def build_baseline_snapshot(spark: SparkSession, tables_dir: str, out_dir: str |
 def export_compact_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the compact snapshot layout (LRFM rounded to 4 places) as a new version; returns it."""
     snapshot = compact_layout(scored_shoppers(spark, tables_dir))
-    base = out_dir or os.path.join(shared_dir(spark), "baseline_snapshot_compact")
+    base = out_dir or output_dir(spark, "baseline_snapshot_compact")
     path = write_snapshot(snapshot, base)
     return spark.read.parquet(path)
 
@@ -183,7 +191,7 @@ def train_segmentation_model(
     )
     from segwise.sources.results import new_run_id
 
-    target = out_dir or os.path.join(shared_dir(spark), "models", f"version={new_run_id()}")
+    target = out_dir or os.path.join(output_dir(spark, "models"), f"version={new_run_id()}")
     model_tables.save_model(spark, model, catalog, target)
     _, centers_df, catalog_df = model_tables.read_model_tables(spark, target)
     out = model_tables.cluster_catalog(centers_df, catalog_df)

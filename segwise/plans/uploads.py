@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segwise.functions.headers import resolve_headers
-from segwise.operators import cleaning, lrfm, segmentation
-from segwise.session import shared_dir
+from segwise.operators import cleaning, lrfm, scoring, segmentation
+from segwise.session import output_dir, stored
 from segwise.sources import model as model_tables
-from segwise.sources.results import append_results, read_results, new_run_id, RESULT_SCHEMA, RESULT_COLUMNS
+from segwise.sources.results import append_results, append_run, newest_runs, read_results, read_run
+from segwise.sources.model import SegmentationModel
 from segwise.sources.tables import read_table
+from segwise.sources.uploads import malformed_json, read_json_transactions, read_transactions, read_workbooks, refused_uploads
+
+log = logging.getLogger(__name__)
 
 # Fixed cut-off of the per-tenant LRFM report.
 TENANT_CUTOFF = dt.datetime(2018, 4, 1)
@@ -66,10 +70,8 @@ def resolve_upload_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _segment_and_append(spark: SparkSession, raw: DataFrame, tables_dir: str, log_path: str | None) -> DataFrame:
     model = model_tables.load_model(spark, tables_dir)
     scored = segmentation.segment_uploads(raw, model)
-    path = log_path or os.path.join(shared_dir(spark), "result_log")
-    run_id = append_results(scored, path, new_run_id())
-    written = spark.read.schema(RESULT_SCHEMA).parquet(path).filter(F.col("run_id") == F.lit(run_id))
-    return written.select(*RESULT_COLUMNS)
+    path = log_path or output_dir(spark, "result_log")
+    return read_run(spark, path, append_results(scored, path))
 
 
 def segment_upload_files(spark: SparkSession, tables_dir: str, log_path: str | None = None) -> DataFrame:
@@ -88,15 +90,90 @@ def result_log(spark: SparkSession, log_path: str) -> DataFrame:
     return read_results(spark, log_path)
 
 
+def segment_upload_folder(
+    spark: SparkSession, folder: str, files: DataFrame, model: SegmentationModel, log_path: str | None = None
+) -> DataFrame:
+    """Score every CSV file and workbook below ``folder`` and append the results to the log as one run.
+
+    ``files`` gives ``source_file`` (path below the folder), ``tenant_id`` and ``uploaded_at`` of each.
+    Refused files, and files that failed, are listed with the reason in ``<log>/problems``; a file
+    that fails keeps the results it had.
+    """
+    path = log_path or output_dir(spark, "result_log")
+    rows = stored(spark, read_transactions(spark, folder), "upload-rows")
+    broken = rows.where("problem is not null").select("source_file", "problem")
+    # Files are broken as a whole: no part of one is scored.
+    sound = rows.where("line_no is not null").join(broken, "source_file", "left_anti").join(files, "source_file")
+    run_id = append_results(segmentation.segment_batches(sound, model, "file"), path)
+    written = read_run(spark, path, run_id)
+    empty = _without_results(sound.select("source_file"), written)
+    unknown = rows.select("source_file").join(files, "source_file", "left_anti").distinct()
+    refused = refused_uploads(spark, folder)
+    problems = broken.union(empty).union(unknown.withColumn("problem", F.lit("tenant not known")))
+    _report(problems.union(refused.withColumn("problem", F.lit("neither CSV nor workbook"))), path, run_id)
+    return written
+
+
+def segment_json_submissions(
+    spark: SparkSession, json_dir: str, submissions: DataFrame, model: SegmentationModel, log_path: str | None = None
+) -> DataFrame:
+    """Score JSON transaction records per submission and append them to the log with source 'transactions'.
+
+    ``json_dir`` has a folder ``source_file=<name>`` for each submission and ``submissions`` its
+    ``source_file``, ``tenant_id`` and ``uploaded_at``.  Malformed records are written to
+    ``<log>/malformed``, and submissions without a usable record are listed in ``<log>/problems``.
+    """
+    path = log_path or output_dir(spark, "result_log")
+    records = read_json_transactions(spark, json_dir, "source_file string").join(submissions, "source_file")
+    run_id = append_results(segmentation.segment_batches(records, model, "transactions"), path)
+    written = read_run(spark, path, run_id)
+    malformed_json(spark, json_dir, "source_file string").write.parquet(f"{path}/malformed/run_id={run_id}")
+    _report(_without_results(submissions.select("source_file"), written), path, run_id)
+    return written
+
+
+def _without_results(names: DataFrame, written: DataFrame) -> DataFrame:
+    """The named batches that have no scored row, with that as their problem."""
+    scored = written.select(F.col("batch_id").alias("source_file"))
+    return names.join(scored, "source_file", "left_anti").distinct().withColumn("problem", F.lit("no usable record"))
+
+
+def _report(problems: DataFrame, log_path: str, run_id: str) -> None:
+    """Keep the problems of a run beside its results, and log how many there are."""
+    report = f"{log_path}/problems/run_id={run_id}"
+    problems.distinct().write.parquet(report)
+    if count := problems.sparkSession.read.schema("source_file string, problem string").parquet(report).count():
+        log.warning("%d uploads have no results; see %s", count, report)
+
+
+SUBMITTED_COLUMNS = ["submission_id", "tenant_id", "batch_id", "customer_id", *scoring.LRFM_COLUMNS, *scoring.SCORED_COLUMNS, "source", "transaction_date"]
+
+
+def segment_lrfm_records(spark: SparkSession, tables_dir: str, log_path: str | None = None) -> DataFrame:
+    """Score ready-made LRFM records, each a batch of its own, and append them with source 'lrfm'.
+
+    Rejected records are written to ``<log>/rejected`` with the reason.  As each record is a batch,
+    this log has one folder per tenant instead of one per batch.
+    """
+    path = log_path or output_dir(spark, "lrfm_log")
+    sent = read_table(spark, tables_dir, "scoring_log").where("lrfm is not null")
+    sent = sent.select(F.col("result_id").alias("submission_id"), "tenant_id", "customer_id", "lrfm", "transaction_date")
+    scored = segmentation.score_submitted(sent, model_tables.load_model(spark, tables_dir))
+    batch = F.concat(F.lit("lrfm-"), F.col("submission_id").cast("string"))
+    scored = stored(spark, scored.withColumns({"batch_id": batch, "source": F.lit("lrfm")}), "scored-lrfm")
+    accepted = scored.where("problem is null").select(*SUBMITTED_COLUMNS)
+    run_id = append_run(accepted.hint("rebalance", "tenant_id"), path, ["tenant_id"])
+    rejected = scored.where("problem is not null").select("submission_id", "tenant_id", "customer_id", "lrfm", "problem")
+    rejected.write.parquet(f"{path}/rejected/run_id={run_id}")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in accepted.schema) + ", run_id string"
+    return newest_runs(spark, path, schema).where(F.col("run_id") == run_id).select(*SUBMITTED_COLUMNS)
+
+
 def json_submission_lrfm(spark: SparkSession, json_dir: str) -> DataFrame:
     """LRFM per submission and customer from JSON transaction records (one submission per name)."""
-    from segwise.sources.uploads import read_json_transactions
-
     return segmentation.upload_lrfm(read_json_transactions(spark, json_dir))
 
 
 def workbook_uploads(spark: SparkSession, workbook_dir: str) -> DataFrame:
     """Rows of a folder of .xlsx uploads (first sheet, header row) as text transactions."""
-    from segwise.sources.uploads import read_workbooks
-
     return read_workbooks(spark, workbook_dir, ["customer_id", "transaction_date", "invoice_id", "amount"])

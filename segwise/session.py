@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+OUTPUT_CONF = "spark.segwise.output.dir"
 # Private folders of local sessions started without a shared folder, per application.
 _LOCAL_DIRS: dict[str, str] = {}
 
@@ -53,6 +54,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def output_dir(spark: SparkSession, name: str) -> str:
+    """Where jobs put a table that is meant to last, unless they are given a path.
+
+    Set ``spark.segwise.output.dir`` on clusters that clean their checkpoint folder.
+    """
+    return os.path.join(spark.conf.get(OUTPUT_CONF, None) or shared_dir(spark), name)
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-before-used folder under the shared folder."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")

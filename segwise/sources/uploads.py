@@ -6,20 +6,26 @@ its zeros) together with the file each row came from; a file is one batch.
 
 from __future__ import annotations
 
+import csv
 import io
-import re
 import zipfile
+from collections.abc import Iterator
+from itertools import islice
+from urllib.parse import urlsplit
 from xml.etree import ElementTree
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segwise.functions.headers import CANONICAL, resolve_headers
 from segwise.session import ship_package
+from segwise.sources.workbooks import sheet_rows
 
 ACCEPTED_EXTENSIONS = ("csv", "xls", "xlsx")
-# Text that spreadsheet tools write for a missing value; read as null.
-NA_TOKENS = ["", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None", "-"]
+# Text that spreadsheet tools write for a missing value.
+NA_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None", "-")
 JSON_SCHEMA = "customer_id string, transaction_date string, invoice_id string, amount string"
 
 
@@ -38,25 +44,69 @@ def rejected_files(df: DataFrame, path_col: str = "source_file") -> DataFrame:
     return df.filter(~file_extension(F.col(path_col)).isin(*ACCEPTED_EXTENSIONS)).select(path_col).distinct()
 
 
-def read_transactions(spark: SparkSession, path: str, null_tokens: list[str] | None = None) -> DataFrame:
-    """Read headered CSV uploads as text with ``source_file`` (the file path) and ``line_no``.
+def read_transactions(spark: SparkSession, folder: str, missing: tuple[str, ...] = ("",)) -> DataFrame:
+    """Transactions of all CSV files and workbooks below ``folder``, each read by its own headers.
 
-    Missing-value tokens become null; everything else stays text for the
-    cleaning rules to judge.
+    ``source_file`` is the path below the folder, ``line_no`` counts a file's records from 1, and
+    the four transaction fields hold the text as written; cells equal to one of ``missing`` are
+    null.  A file that cannot be read, lacks a field or holds no record gives one row without a
+    ``line_no`` whose ``problem`` says so.  Files are parsed in parallel, each by one task that
+    holds its bytes (at most 2 GB).
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("pathGlobFilter", "*.[cC][sS][vV]")
-        .csv(path)
-        .withColumn("source_file", F.col("_metadata.file_path"))
-    )
-    tokens = null_tokens if null_tokens is not None else NA_TOKENS
-    cols = [c for c in raw.columns if c != "source_file"]
-    return raw.select(
-        "source_file",
-        *[F.when(~F.trim(F.col(c)).isin(*tokens), F.col(c)).alias(c) for c in cols],
-    )
+    ship_package(spark)
+    files = _files(spark, folder).where(file_extension(F.col("source_file")).isin(*ACCEPTED_EXTENSIONS))
+    fields = ", ".join(f"{field} string" for field in CANONICAL)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch["source_file"].to_pylist(), batch["content"]):
+                yield from _parse_upload(name, content.as_py(), set(missing))
+
+    return files.select("source_file", "content").mapInArrow(parse, f"source_file string, line_no long, {fields}, problem string")
+
+
+def refused_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """``source_file`` of the files below ``folder`` that are neither CSV nor workbooks."""
+    return rejected_files(_files(spark, folder).select("source_file"))
+
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    """All files below a folder with ``source_file``, their path from there."""
+    root = F.lit(urlsplit(folder).path.rstrip("/") + "/")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.withColumn("source_file", F.substring("path", F.position(root, "path") + F.length(root), F.length("path")))
+
+
+def _parse_upload(name: str, content: bytes, missing: set[str]) -> Iterator[pa.RecordBatch]:
+    """One file's transactions in batches, and a row with its problem if it has one."""
+    csv.field_size_limit(2**31 - 1)
+    try:
+        if name.lower().endswith(".csv"):
+            rows = csv.reader(io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline=""))
+        else:
+            rows = sheet_rows(content)
+        headers = [header or "" for header in next(rows, [])]
+        claimed = {field: headers.index(column) for column, field in resolve_headers(headers).items()}
+        if lacking := [field for field in CANONICAL if field not in claimed]:
+            yield _upload_batch(name, 0, [], "no column for " + ", ".join(lacking))
+            return
+        places, done = [claimed[field] for field in CANONICAL], 0
+        records = (row for row in rows if row)
+        while part := list(islice(records, 20_000)):
+            cells = [[row[i] if i < len(row) and row[i] not in missing else None for row in part] for i in places]
+            yield _upload_batch(name, done, cells)
+            done += len(part)
+        if not done:
+            yield _upload_batch(name, 0, [], "no records")
+    except (csv.Error, zipfile.BadZipFile, ElementTree.ParseError, LookupError, ValueError, OverflowError) as error:
+        yield _upload_batch(name, 0, [], f"not readable: {error}")
+
+
+def _upload_batch(name: str, done: int, cells: list[list[str | None]], problem: str | None = None) -> pa.RecordBatch:
+    n = len(cells[0]) if cells else 1
+    lines = pa.array(range(done + 1, done + n + 1) if cells else [None], pa.int64())
+    texts = [pa.array(column, pa.string()) for column in cells or [[None]] * len(CANONICAL)]
+    return pa.record_batch([pa.array([name] * n), lines, *texts, pa.array([problem] * n, pa.string())], ["source_file", "line_no", *CANONICAL, "problem"])
 
 
 def read_json_transactions(
@@ -67,60 +117,25 @@ def read_json_transactions(
     Submissions are folders partitioned by ``partition_schema`` (by default the
     tenant and the submission's name); without a name the record's file path
     names the submission.  Lines that are no JSON object or lack one of the four
-    keys are dropped; a key whose value is null stays null.
+    keys are left to ``malformed_json``; a key whose value is null stays null.
     """
+    records = _json_lines(spark, path, partition_schema).where("_complete")
+    others = [c for c in records.columns if c not in ("value", "_complete", "source_file")]
+    return records.select(F.from_json("value", JSON_SCHEMA).alias("_r"), *others, "source_file").select("_r.*", *others, "source_file")
+
+
+def malformed_json(spark: SparkSession, path: str, partition_schema: str = "tenant_id int, source_file string") -> DataFrame:
+    """The submitted lines, as ``value``, that ``read_json_transactions`` leaves out."""
+    return _json_lines(spark, path, partition_schema).where("not _complete").drop("_complete")
+
+
+def _json_lines(spark: SparkSession, path: str, partition_schema: str) -> DataFrame:
+    """All lines with the name of their submission and whether they hold every required key."""
     lines = spark.read.schema(f"value string, {partition_schema}").text(path)
-    fields = F.from_json("value", JSON_SCHEMA)
-    keys = F.json_object_keys("value")
-    required = [part.split()[0] for part in JSON_SCHEMA.split(", ")]
-    complete = lines.where(F.size(F.array_intersect(keys, F.array(*map(F.lit, required)))) == len(required))
+    required = F.array(*(F.lit(part.split()[0]) for part in JSON_SCHEMA.split(", ")))
+    complete = F.size(F.array_except(required, F.json_object_keys("value"))) == 0
     name = F.coalesce(F.col("source_file"), F.col("_metadata.file_path"))
-    others = [c for c in lines.columns if c not in ("value", "source_file")]
-    return complete.select(fields.alias("_r"), *others, name.alias("source_file")).select("_r.*", *others, "source_file")
-
-
-_CELL_REF = re.compile(r"([A-Z]+)(\d+)")
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
-
-
-def _column_index(ref: str) -> int:
-    letters = _CELL_REF.match(ref).group(1)
-    n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
-    return n - 1
-
-
-def _first_sheet_rows(data: bytes) -> list[list[str | None]]:
-    """Cell text of the first worksheet of an .xlsx file (shared and inline strings, numbers as written)."""
-    with zipfile.ZipFile(io.BytesIO(data)) as zf:
-        names = set(zf.namelist())
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in names:
-            root = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
-            for si in root.findall("m:si", _NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-        sheets = sorted(n for n in names if re.fullmatch(r"xl/worksheets/sheet\d+\.xml", n))
-        if not sheets:
-            return []
-        first = "xl/worksheets/sheet1.xml" if "xl/worksheets/sheet1.xml" in names else sheets[0]
-        root = ElementTree.fromstring(zf.read(first))
-    rows: list[list[str | None]] = []
-    for row in root.iter(f"{{{_NS['m']}}}row"):
-        values: dict[int, str | None] = {}
-        for cell in row.findall("m:c", _NS):
-            kind = cell.get("t")
-            if kind == "inlineStr":
-                text = "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
-            else:
-                v = cell.find("m:v", _NS)
-                text = v.text if v is not None else None
-                if kind == "s" and text is not None:
-                    text = shared[int(text)]
-            values[_column_index(cell.get("r"))] = text
-        width = max(values) + 1 if values else 0
-        rows.append([values.get(i) for i in range(width)])
-    return rows
+    return lines.select("*", F.coalesce(complete, F.lit(False)).alias("_complete"), name.alias("_name")).drop("source_file").withColumnRenamed("_name", "source_file")
 
 
 def read_workbooks(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -138,7 +153,7 @@ def read_workbooks(spark: SparkSession, path: str, columns: list[str]) -> DataFr
         for pdf in batches:
             frames = []
             for file_path, content in zip(pdf["path"], pdf["content"]):
-                rows = _first_sheet_rows(bytes(content))
+                rows = list(sheet_rows(bytes(content)))
                 if not rows:
                     continue
                 header = [h.strip() if isinstance(h, str) else h for h in rows[0]]
@@ -152,18 +167,3 @@ def read_workbooks(spark: SparkSession, path: str, columns: list[str]) -> DataFr
                 yield pd.concat(frames, ignore_index=True)
 
     return files.select("path", "content").mapInPandas(parse, out_schema)
-
-
-def file_name(path: Column) -> Column:
-    return F.regexp_extract(path, r"([^/]+)$", 1)
-
-
-__all__ = [
-    "ACCEPTED_EXTENSIONS",
-    "accepted_files",
-    "file_extension",
-    "read_json_transactions",
-    "read_transactions",
-    "read_workbooks",
-    "rejected_files",
-]

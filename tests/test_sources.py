@@ -9,7 +9,8 @@ from segwise.operators import cleaning, history, scoring
 from segwise.plans import customers
 from segwise.plans.history import flatten_results
 from segwise.sources import model as model_tables
-from segwise.sources.uploads import accepted_files, read_json_transactions, read_transactions, rejected_files
+from segwise.sources import results
+from segwise.sources.uploads import NA_TOKENS, accepted_files, read_json_transactions, read_transactions, rejected_files
 from tests.conftest import data_dir
 
 
@@ -20,7 +21,7 @@ def test_csv_uploads_are_read_as_text_with_their_file(spark, tmp_path):
     (folder / "a.csv").write_text("customer_id,transaction_date,invoice_id,amount\n007,2024-01-01,I1,10\nC2,N/A,I2,NA\n")
     (folder / "b.CSV").write_text("customer_id,transaction_date,invoice_id,amount\nC3,2024-01-02,,5\n")
     (folder / "notes.txt").write_text("not an upload\n")
-    df = read_transactions(spark, str(folder))
+    df = read_transactions(spark, str(folder), missing=NA_TOKENS)
     rows = {r["customer_id"]: r for r in df.collect()}
     assert sorted(rows) == ["007", "C2", "C3"]  # ids keep their leading zeros
     assert rows["C2"]["transaction_date"] is None and rows["C2"]["amount"] is None
@@ -83,3 +84,26 @@ def test_json_records_need_every_key_but_may_hold_nulls(spark, tmp_path):
     (folder / "part.json").write_text("\n".join(lines))
     rows = sorted(read_json_transactions(spark, str(tmp_path)).collect())
     assert [(r.customer_id, r.invoice_id, r.tenant_id, r.source_file) for r in rows] == [("A", "I1", 3, "s1"), ("B", None, 3, "s1")]
+
+
+def test_each_file_is_read_by_its_own_headers(spark, tmp_path):
+    # Made-up uploads: two column orders, one file without an amount, one without records.
+    (tmp_path / "a.csv").write_text('customer_id,transaction_date,invoice_id,amount\n" A ",2024-01-01,I1,10\n')
+    (tmp_path / "b.csv").write_text("total_belanja,no_pesanan,tanggal,id_pelanggan\n5,,2024-01-02,B\n")
+    (tmp_path / "c.csv").write_text("customer_id,transaction_date,invoice_id\nC,2024-01-02,I3\n")
+    (tmp_path / "d.csv").write_text("customer_id,transaction_date,invoice_id,amount\n")
+    rows = sorted(read_transactions(spark, str(tmp_path)).collect())
+    assert [tuple(r)[:6] for r in rows[:2]] == [("a.csv", 1, " A ", "2024-01-01", "I1", "10"), ("b.csv", 1, "B", "2024-01-02", None, "5")]
+    assert [(r.source_file, r.problem) for r in rows[2:]] == [("c.csv", "no column for amount"), ("d.csv", "no records")]
+
+
+def test_only_finished_runs_are_read(spark, tmp_path):
+    schema = "tenant_id int, batch_id string, source string, v int"
+    log = str(tmp_path / "log")
+    first = results.append_run(spark.createDataFrame([(1, "b", "file", 1), (1, "b", "lrfm", 2)], schema), log, ["tenant_id"])
+    second = spark.createDataFrame([(1, "b", "file", 3, "9")], schema + ", run_id string")
+    second.write.mode("append").partitionBy("tenant_id", "run_id").parquet(f"{log}/rows")
+    read = lambda: sorted((r.source, r.v) for r in results.newest_runs(spark, log, schema + ", run_id string").collect())
+    assert first < "9" and read() == [("file", 1), ("lrfm", 2)]
+    results.append_run(spark.createDataFrame([(1, "b", "file", 4)], schema), log, ["tenant_id"])
+    assert read() == [("file", 4), ("lrfm", 2)]
