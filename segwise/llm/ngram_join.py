@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from segwise.llm.components import components, stored
-from segwise.llm.words import distinct, mix, shingles
+from segwise.llm.words import mix, shingles
 from segwise.session import ship_package
 
 #: Whole cells that a pair at the threshold is expected to share: by design, and at least.
