@@ -4,7 +4,8 @@ Strings of one of the known forms are found by pattern.  Any other long unbroken
 candidate: a window slides over it and keeps, by adding the character that enters and taking
 away the one that leaves, the Shannon entropy of the window's characters.  Each character
 class (hexadecimal, letters, letters with digits) has its own threshold, and an allow list
-suppresses what is long but harmless, such as words, numbers, UUIDs and placeholders.
+suppresses what is long but harmless, such as words, numbers, UUIDs and placeholders.  Known
+forms and placeholders are cut out of a candidate, and what is left of it is judged by itself.
 """
 
 from __future__ import annotations
@@ -29,12 +30,16 @@ ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/=_-"
 #: Characters per window, and bits per character above which a window counts as random, by class.
 WINDOW = 20
 RANDOM_BITS = {"hex": 3.0, "letters": 4.0, "mixed": 3.6}
-#: Words joined by signs, numbers, UUIDs, one string repeated, and placeholders.
+#: Words joined by signs, numbers, UUIDs, and one string repeated.
 ALLOWED = (
     r"^(?:(?:[A-Z]?[a-z]*|[A-Z]+|[0-9]+)(?:[+/=_-]+(?:[A-Z]?[a-z]*|[A-Z]+|[0-9]+))*"
     r"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
-    r"|(.{1,8})\1+"
-    r"|.*(?i:example|placeholder|changeme|your_).*)$"
+    r"|(.{1,8})\1+)$"
+)
+#: A part of a path or an assignment that says it is a placeholder, and the sample key of the AWS manuals.
+PLACEHOLDER = (
+    r"wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"
+    r"|(?<![A-Za-z0-9_-])[A-Za-z0-9_-]*?(?i:example|placeholder|changeme|your_)[A-Za-z0-9_-]*"
 )
 
 
@@ -90,6 +95,20 @@ def looks_random(value: Column) -> Column:
     return F.when(value.rlike(ALLOWED), False).otherwise(most_entropy(value) > limit)
 
 
+def parts_outside(match: Column, spans: Column) -> Column:
+    """``start, end, value`` of the parts of a match that none of the spans covers."""
+    inside = F.filter(spans, lambda s: (s["start"] < match["end"]) & (match["start"] < s["end"]))
+    starts = F.array_distinct(F.concat(F.array(match["start"]), F.transform(inside, lambda s: s["end"])))
+    starts = F.filter(starts, lambda at: (at < match["end"]) & ~F.exists(inside, lambda s: (s["start"] <= at) & (at < s["end"])))
+
+    def part(at: Column) -> Column:
+        later = F.filter(inside, lambda s: s["start"] > at)
+        end = F.least(match["end"], F.array_min(F.transform(later, lambda s: s["start"])))
+        return F.struct(at.alias("start"), end.alias("end"), F.substring(match["value"], at - match["start"] + 1, end - at).alias("value"))
+
+    return F.when(F.size(inside) == 0, F.array(match)).otherwise(F.transform(starts, part))
+
+
 def _at_least(length: int) -> Callable[[Column], Column]:
     return lambda match: F.char_length(match["value"]) >= length
 
@@ -109,8 +128,11 @@ def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     span = lambda rank, kind: lambda m: F.struct(m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"), F.lit(kind).alias("kind"))
     known = F.concat(*(F.transform(F.col(kind), span(rank, kind)) for rank, kind in enumerate(FORMS)))
     found = found.withColumn("known", F.array_sort(known))
-    apart = lambda m: ~F.exists("known", lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))
-    other = F.filter(matches(F.col("_text"), CANDIDATE), lambda m: apart(m) & looks_random(m["value"]))
+    bounds = lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"))
+    cut = F.concat(F.transform("known", bounds), F.transform(matches(F.col("_text"), PLACEHOLDER), bounds))
+    found = found.withColumn("cut", cut).withColumn("candidates", matches(F.col("_text"), CANDIDATE))
+    found = found.withColumn("parts", F.flatten(F.transform("candidates", lambda m: parts_outside(m, F.col("cut")))))
+    other = F.filter("parts", lambda m: _at_least(WINDOW)(m) & looks_random(m["value"]))
     found = found.withColumn("all", F.array_sort(F.concat("known", F.transform(other, span(len(FORMS), "entropy")))))
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     counts = [F.size(kind).cast("long").alias(f"n_{kind}") for kind in FORMS]
