@@ -39,8 +39,23 @@ BOILERPLATE_NAME = re.compile(
     r"|subscribe|signup|login|search|popup|modal|widget|copyright|toolbar|complementary|contentinfo)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names that say what an element has, shows or is about, not what it is: has-sidebar, comments-open, tag-social.
+DESCRIBING_NAME = re.compile(
+    r"^(?:has|with|without|no|is|show|hide|tag|category|type|format|status)[_-]|[_-](?:has|with|without|no)[_-]"
+    r"|[_-](?:open|opened|closed|enabled|disabled|on|off|active|inactive|visible|hidden|collapsed|expanded|fixed|sticky)$",
+    re.IGNORECASE,
+)
 MAIN_NAME = re.compile(r"(?:^|[\s_-])(?:article|content|entry|post|story|main|body|text)(?:$|[\s_-])", re.IGNORECASE)
 TIED, TIED_APART = 1.5, 0.5
+#: What marks an element or one above it as boilerplate: a form may hold the whole page, a named wrapper its main text.
+UNMARKED, IN_FORM, IN_NAMED, IN_ASIDE = range(4)
+
+
+def names_boilerplate(names: str) -> bool:
+    """Whether one of the names, separated by white space, is that of a boilerplate element."""
+    if not BOILERPLATE_NAME.search(names):
+        return False
+    return any(BOILERPLATE_NAME.search(name) and not DESCRIBING_NAME.search(name) for name in names.split())
 
 
 @dataclass
@@ -57,8 +72,8 @@ class BlockReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        # Open elements: tag, number, evidence for content so far, unseen, inside main text.
-        self.open: list[tuple[str, int, float, bool, bool]] = [("", 0, 0.0, False, False)]
+        # Open elements: tag, number, evidence for content so far, unseen, inside main text, mark.
+        self.open: list[tuple[str, int, float, bool, bool, int]] = [("", 0, 0.0, False, False, UNMARKED)]
         self.count, self.fresh = 0, True
 
     def _close(self, index: int) -> None:
@@ -81,21 +96,23 @@ class BlockReader(HTMLParser):
                     break
         if tag in VOID:
             return
-        _, _, place, unseen, main = self.open[-1]
+        _, _, place, unseen, main, mark = self.open[-1]
         named = dict(attrs)
         unseen = unseen or tag in UNSEEN or "hidden" in named
         if tag in MAIN:
-            place, main = max(place, 0.0) + 4.0 if place > -8 else place, True
+            if mark <= IN_FORM or (mark == IN_NAMED and not main):
+                place, mark = max(place, 0.0) + 4.0, UNMARKED
+            main = True
         elif tag in ASIDE or (tag == "header" and not main):
-            place = min(place, 0.0) - 8.0
+            place, mark = min(place, 0.0) - 8.0, max(mark, IN_FORM if tag == "form" else IN_ASIDE)
         if attrs and tag not in ("html", "body"):
             names = " ".join(named.get(k) or "" for k in ("class", "id", "role"))
-            if BOILERPLATE_NAME.search(names):
-                place = min(place, 0.0) - 8.0
+            if names_boilerplate(names):
+                place, mark = min(place, 0.0) - 8.0, max(mark, IN_NAMED)
             elif place >= 0 and MAIN_NAME.search(names):
                 place += 2.0
         self.count += 1
-        self.open.append((tag, self.count, place, unseen, main))
+        self.open.append((tag, self.count, place, unseen, main, mark))
 
     def handle_endtag(self, tag: str) -> None:
         for index in range(len(self.open) - 1, 0, -1):
