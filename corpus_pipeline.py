@@ -1,7 +1,8 @@
 """From raw documents to training tokens, in five stages that are each written before the next reads them.
 
 Every stage takes ``(spark, docs, tables_dir)`` with the documents that its predecessor kept
-and returns the documents it keeps, in the same columns; the last returns their tokens.
+and returns the documents it keeps, in the same columns.  Mixing adds each document's place in
+the mix, and the last stage returns the tokens in that order, with the place beside them.
 """
 
 from __future__ import annotations
@@ -33,14 +34,18 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def interleave_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, written in the order that mixes their sources to the target weights."""
-    mixed = mixing.mix_sources(docs)
-    return mixed.repartitionByRange("mix_slot", "mix_offset").sortWithinPartitions("mix_slot", "mix_offset").select(docs.columns)
+    """All documents with their place, ``mix_slot`` and ``mix_offset``, in the order that mixes the sources."""
+    return mixing.mix_sources(docs)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    return bpe.encode_texts(docs, bpe.vocabulary_path())
+    """``doc_id, ids, mix_slot, mix_offset`` of every document, written in the order of the mix.
+
+    Readers may take files in any order; sorting by the last two columns restores the mix.
+    """
+    place = ("mix_slot", "mix_offset")
+    mixed = docs.select("doc_id", "text", *place).repartitionByRange(*place).sortWithinPartitions(*place)
+    return bpe.encode_texts(mixed, bpe.vocabulary_path(), keep=place)
 
 
 STAGES = [

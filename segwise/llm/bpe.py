@@ -138,18 +138,20 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
-    """``doc_id, ids array<int>`` of every text (null and empty: no ids)."""
+def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, ids array<int>`` of every text (null and empty: no ids), with the columns named in ``keep``."""
     ship_package(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_bpe(vocabulary)
         for batch in batches:
             ids = [bpe.encode(t or "") for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+            columns = [batch.column(0), pa.array(ids, pa.list_(pa.int32())), *batch.columns[2:]]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", *keep])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col(text).cast("string"))
-    return rows.mapInArrow(encode, "doc_id long, ids array<int>")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col(text).cast("string").alias("_text"), *keep)
+    schema = "doc_id long, ids array<int>" + "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[2:])
+    return rows.mapInArrow(encode, schema)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
