@@ -86,6 +86,11 @@ def parity_bits(hashes: np.ndarray) -> np.ndarray:
     return np.packbits(flips.astype(np.uint8)).view(np.uint64)
 
 
+def set_hash(hashes: np.ndarray) -> int:
+    """A hash of the whole set (0: empty set)."""
+    return int(np.bitwise_xor.reduce(mix(hashes + np.uint64(1))) ^ mix(hashes.sum(keepdims=True))[0]) if len(hashes) else 0
+
+
 class _Sketcher:
     """Join keys and bit sketches of shingle sets; cell counts are worked out once per band."""
 
@@ -160,8 +165,10 @@ def common_shingles(texts: DataFrame, width: int) -> np.ndarray:
     return np.sort(rows.column(0).to_numpy().view(np.uint64))
 
 
-def shingle_profiles(spark: SparkSession, docs: DataFrame, text: str, width: int, similarity: float) -> DataFrame:
-    """One row per document: ``doc_id, n_shingles, set_id``, its bit sketch and its join keys.
+def shingle_profiles(
+    spark: SparkSession, docs: DataFrame, text: str, width: int, similarity: float, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per document: ``doc_id, n_shingles, set_id``, its bit sketch, its join keys and the columns in ``keep``.
 
     ``set_id`` is a hash of the whole set, so copies share it (0: empty set); within a task
     only the first of several copies carries keys.
@@ -174,7 +181,7 @@ def shingle_profiles(spark: SparkSession, docs: DataFrame, text: str, width: int
         for batch in batches:
             sizes, ids, bits, keys = [], [], [], []
             for hashes in shingles(batch.column(1).to_pylist(), width):
-                set_id = int(np.bitwise_xor.reduce(mix(hashes + np.uint64(1))) ^ mix(hashes.sum(keepdims=True))[0]) if len(hashes) else 0
+                set_id = set_hash(hashes)
                 sizes.append(len(hashes))
                 ids.append(set_id)
                 bits.append(parity_bits(hashes))
@@ -182,10 +189,12 @@ def shingle_profiles(spark: SparkSession, docs: DataFrame, text: str, width: int
                 seen.add(set_id)
             columns = [batch.column(0), pa.array(sizes, pa.int64()), _signed(np.array(ids, dtype=np.uint64))]
             columns += [_signed(np.ascontiguousarray(word)) for word in np.array(bits, dtype=np.uint64).reshape(-1, 8).T]
-            yield pa.RecordBatch.from_arrays([*columns, _lists(keys)], ["doc_id", "n_shingles", "set_id", *WORDS_OF_BITS, "keys"])
+            names = ["doc_id", "n_shingles", "set_id", *WORDS_OF_BITS, "keys", *keep]
+            yield pa.RecordBatch.from_arrays([*columns, _lists(keys), *batch.columns[2:]], names)
 
     schema = "doc_id long, n_shingles long, set_id long, " + "".join(f"{w} long, " for w in WORDS_OF_BITS) + "keys array<long>"
-    rows = docs.select(F.col("doc_id").cast("long"), F.col(text).cast("string"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.col(text).cast("string").alias("_text"), *keep)
+    schema += "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[2:])
     return stored(spark, rows.mapInArrow(profile, schema), "shingle-profiles")
 
 
@@ -223,7 +232,7 @@ def verified(
 
     ``firsts(set_id, doc_id)`` names a document of each set; only documents that occur in
     pairs are read again: a bit set of fixed size drops most others as they are read, and a
-    join the rest.
+    join on the set itself the rest, as several texts can share a doc_id or have none.
     """
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
@@ -231,14 +240,20 @@ def verified(
     bits = spark.sparkContext.broadcast(_bitmap(wanted))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
             bit = batch.column(2).to_numpy()
             batch = batch.filter(pa.array((bits.value[bit >> 3] >> (bit & 7)) & 1 == 1))
-            found = list(shingles(batch.column(1).to_pylist(), width))
-            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(found)], ["doc_id", "hashes"])
+            found = {}
+            for hashes in shingles(batch.column(1).to_pylist(), width):
+                if (set_id := set_hash(hashes)) not in seen:
+                    seen.add(set_id)
+                    found[set_id] = hashes
+            ids = _signed(np.array(list(found), dtype=np.uint64))
+            yield pa.RecordBatch.from_arrays([ids, _lists(list(found.values()))], ["set_id", "hashes"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col(text).cast("string"), _bit("doc_id"))
-    sets = texts.mapInArrow(full_sets, "doc_id long, hashes array<long>").join(wanted, "doc_id")
+    sets = texts.mapInArrow(full_sets, "set_id long, hashes array<long>").join(wanted, "set_id", "left_semi")
     sets = stored(spark, sets.select("set_id", "hashes").dropDuplicates(["set_id"]), "shingle-sets")
     both = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("hashes").alias("x")), "a")
     both = both.join(sets.select(F.col("set_id").alias("b"), F.col("hashes").alias("y")), "b")
@@ -246,18 +261,17 @@ def verified(
     return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
-def near_duplicates(
-    spark: SparkSession, docs: DataFrame, text: str = "text", width: int = 5, percent: int = 75
+def near_groups(
+    spark: SparkSession, docs: DataFrame, text: str = "text", width: int = 5, percent: int = 75, keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs(doc_id, <text>, ...)``.
+    """``doc_id, n_shingles, root`` and the columns in ``keep`` for every row of ``docs(doc_id, <text>, ...)``.
 
-    Documents link when 100 * |common shingles| >= ``percent`` * |all shingles of both|;
-    ``component_id`` is the smallest doc_id that links lead to, the document's own included.
-    Null, empty and blank texts have no shingles and link with nothing; copies always link.
-    Repeated doc_ids are separate rows with one result each; other columns are ignored.
+    Documents link when 100 * |common shingles| >= ``percent`` * |all shingles of both|; rows
+    that links connect share a ``root``, whatever their doc_ids.  Null, empty and blank texts
+    have no shingles, link with nothing and have no root; copies always link.
     """
     similarity = percent / 100
-    profiles = shingle_profiles(spark, docs, text, width, similarity)
+    profiles = shingle_profiles(spark, docs, text, width, similarity, keep)
     rows = profiles.where("size(keys) > 0").select("set_id", F.explode("keys").alias("key"))
     by_key = Window.partitionBy("key")
     shared = rows.withColumn("n", F.count("*").over(by_key)).withColumn("other", F.max("set_id").over(by_key))
@@ -293,8 +307,20 @@ def near_duplicates(
 
     part = components(spark, found).select(F.col("id").alias("set_id"), "root")
     own = F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id"))
-    ids = profiles.select("doc_id", "n_shingles", "set_id").join(part, "set_id", "left")
-    ids = stored(spark, ids.select("doc_id", "n_shingles", own.alias("root")), "near-duplicates")
+    ids = profiles.select("doc_id", "n_shingles", "set_id", *keep).join(part, "set_id", "left")
+    return stored(spark, ids.select("doc_id", "n_shingles", own.alias("root"), *keep), "near-duplicates")
+
+
+def near_duplicates(
+    spark: SparkSession, docs: DataFrame, text: str = "text", width: int = 5, percent: int = 75
+) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row of ``docs(doc_id, <text>, ...)``.
+
+    ``component_id`` is the smallest doc_id of the row's group (see ``near_groups``), its own
+    for a text without shingles.  Repeated doc_ids are separate rows with one result each;
+    other columns are ignored.
+    """
+    ids = near_groups(spark, docs, text, width, percent)
     lowest = ids.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("lowest"))
     lowest = stored(spark, lowest, "near-duplicate-groups")
     return ids.join(lowest, "root", "left").select(

@@ -9,7 +9,7 @@ import pytest
 from segwise.llm.components import components
 from segwise.llm.embeddings import link_vectors
 from segwise.llm.exact_dedup import build_directory, exact_duplicates
-from segwise.llm.ngram_join import near_duplicates
+from segwise.llm.ngram_join import near_duplicates, near_groups
 
 DOCS = "doc_id long, text string, source int"
 
@@ -69,6 +69,19 @@ def test_near_duplicates_match_brute_force(spark, texts):
     assert {i: r.n_shingles for i, r in got.items()} == {i: len(s) for i, s in sets.items()}
 
 
+def test_near_duplicates_link_texts_that_share_a_doc_id_or_have_none(spark):
+    # Made-up texts; pairs of near copies, one of each pair under the doc_id of another text.
+    text = lambda start, end="": " ".join(f"w{i}" for i in range(start, start + 60)) + end
+    rows = [(9, text(100 * i), i) for i in range(8)] + [(i, text(100 * i, " end"), i) for i in range(8)]
+    rows += [(None, text(1000), 10), (None, text(1000, " end"), 10), (None, text(2000), 11), (8, text(2000, " end"), 11)]
+    found = near_groups(spark, spark.createDataFrame(rows, DOCS), keep=("source",)).collect()
+    roots = {}
+    for r in found:
+        roots.setdefault(r.source, set()).add(r.root)
+    assert len(found) == len(rows) and all(len(own) == 1 for own in roots.values())
+    assert len(set.union(*roots.values())) == len(roots)
+
+
 def test_exact_duplicates_match_brute_force_over_split_buckets(spark, texts):
     groups = {}
     for i, t in texts.items():
