@@ -7,7 +7,8 @@ the mix, and the last stage returns the tokens in that order, with the place bes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from segwise.llm import bpe, exact_dedup, jobs, mixing, ngram_join, quality
 from segwise.llm.components import stored
@@ -22,15 +23,23 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_equal(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that with the smallest doc_id, of each group with equal text."""
-    kept = exact_dedup.exact_duplicates(docs).where("kept").select("doc_id")
-    return _only(docs, kept)
+    """One document, that with the smallest doc_id, of each group with equal text.
+
+    Documents without a doc_id come after all others.
+    """
+    groups = exact_dedup.exact_duplicates(docs)
+    return _only(docs, groups.select(_identity(F.col("text_sha256"), F.col("keep_id")).alias("_row")))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that with the smallest doc_id, of each group of near duplicates."""
-    kept = ngram_join.near_duplicates(spark, docs).where("doc_id = component_id").select("doc_id")
-    return _only(docs, kept)
+    """One document, that with the smallest doc_id, of each group of near duplicates.
+
+    Documents without a doc_id come after all others, equal doc_ids in the order of a text hash.
+    """
+    groups = ngram_join.near_groups(spark, docs.withColumn("_row", _row()), keep=("_row",))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = groups.groupBy(F.coalesce(F.col("root").cast("string"), F.col("_row")).alias("group")).agg(first.alias("first"))
+    return _only(docs, kept.select("first._row"))
 
 
 def interleave_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -57,9 +66,19 @@ STAGES = [
 ]
 
 
+def _identity(text_sha256: Column, doc_id: Column) -> Column:
+    """What tells documents apart: a doc_id may be missing, or stand for several texts."""
+    return F.concat_ws(":", text_sha256, doc_id.cast("long").cast("string"))
+
+
+def _row() -> Column:
+    return _identity(F.sha2(exact_dedup.normalised("text"), 256), F.col("doc_id"))
+
+
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``kept``."""
-    return docs.join(kept.distinct(), "doc_id", "left_semi").select(docs.columns)
+    """One row of ``docs`` for each ``_row`` in ``kept``; of repeated rows the first by all columns."""
+    once = docs.groupBy(_row().alias("_row")).agg(F.min(F.struct(*docs.columns)).alias("_doc"))
+    return once.join(kept.distinct(), "_row", "left_semi").select("_doc.*")
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
