@@ -11,6 +11,7 @@ forms and placeholders are cut out of a candidate, and what is left of it is jud
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +31,13 @@ ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/=_-"
 #: Characters per window, and bits per character above which a window counts as random, by class.
 WINDOW = 20
 RANDOM_BITS = {"hex": 3.0, "letters": 4.0, "mixed": 3.6}
-#: Words joined by signs, numbers, UUIDs, and one string repeated.
+#: Harmless long strings: words and numbers joined by signs, UUIDs, and one short string repeated.
+#: Every repeated part takes characters and gives none back, so each test is linear in the string.
+_WORD = r"(?:[a-z]++|[0-9]++|[A-Z](?:[A-Z]++|[a-z]*+))"
 ALLOWED = (
-    r"^(?:(?:[A-Z]?[a-z]*|[A-Z]+|[0-9]+)(?:[+/=_-]+(?:[A-Z]?[a-z]*|[A-Z]+|[0-9]+))*"
-    r"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
-    r"|(.{1,8})\1+)$"
+    rf"^[+/=_-]*+(?:{_WORD}[+/=_-]++)*+{_WORD}?$",
+    r"^[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
+    r"^(.{1,8})\1++$",
 )
 #: A part of a path or an assignment that says it is a placeholder, and the sample key of the AWS manuals.
 PLACEHOLDER = (
@@ -70,8 +73,11 @@ def most_entropy(value: Column, width: int = WINDOW) -> Column:
     over those counts, both changed by the entering and the leaving character only.
     """
     part = lambda n: F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(F.lit(0.0))
-    codes = F.transform(F.split(value, ""), lambda c: F.position(c, F.lit(ALPHABET)))
-    steps = F.transform(codes, lambda c, i: F.struct(c.alias("enters"), F.when(i >= width, F.element_at(codes, F.greatest(i - width + 1, F.lit(1)))).otherwise(F.lit(0)).alias("leaves"), i.alias("i")))
+    codes = lambda: F.transform(F.split(value, ""), lambda c: F.position(c, F.lit(ALPHABET)))
+    # Each character beside the one that leaves when it enters (0: none yet).
+    leaving = F.concat(F.array_repeat(F.lit(0), width), codes())
+    pairs = F.slice(F.arrays_zip(codes().alias("enters"), leaving.alias("leaves")), F.lit(1), F.char_length(value))
+    steps = F.transform(pairs, lambda p, i: F.struct(p["enters"].alias("enters"), p["leaves"].alias("leaves"), i.alias("i")))
     start = F.struct(F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
 
     def slide(state: Column, step: Column) -> Column:
@@ -92,7 +98,8 @@ def looks_random(value: Column) -> Column:
     """Whether a candidate is off the allow list and has a window above its class's threshold."""
     limit = F.when(value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), RANDOM_BITS["hex"])
     limit = limit.when(value.rlike("[0-9]"), RANDOM_BITS["mixed"]).otherwise(RANDOM_BITS["letters"])
-    return F.when(value.rlike(ALLOWED), False).otherwise(most_entropy(value) > limit)
+    allowed = reduce(Column.__or__, (value.rlike(pattern) for pattern in ALLOWED))
+    return F.when(allowed, False).otherwise(most_entropy(value) > limit)
 
 
 def parts_outside(match: Column, spans: Column) -> Column:
