@@ -15,6 +15,7 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -30,7 +31,7 @@ WORD = regex.compile(
 #: Where a plain space has white space beside it, pieces between spaces are not independent.
 WIDE_SPACE = regex.compile(r" \p{White_Space}|\p{White_Space} | $")
 #: Distinct pieces of text whose ids each Python worker remembers.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 16
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
 
@@ -116,8 +117,10 @@ class ByteBpe:
                 found += [self.piece(" " + word) for word in others]
         return found
 
-    def encode(self, text: str) -> list[int]:
-        return [int(i) for _, ids, _ in self.pieces(text) for i in ids.split(",")]
+    def encode(self, text: str) -> np.ndarray:
+        """The token ids as 32-bit numbers."""
+        ids = ",".join([ids for _, ids, _ in self.pieces(text)])
+        return np.fromstring(ids, dtype=np.int32, sep=",") if ids else np.empty(0, dtype=np.int32)
 
     def decode_bytes(self, ids: list[int]) -> bytes:
         return b"".join([self.strings[i] for i in ids])
@@ -145,8 +148,10 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", keep: tup
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_bpe(vocabulary)
         for batch in batches:
-            ids = [bpe.encode(t or "") for t in batch.column(1).to_pylist()]
-            columns = [batch.column(0), pa.array(ids, pa.list_(pa.int32())), *batch.columns[2:]]
+            ids = [bpe.encode(t.as_py() or "") for t in batch.column(1)]
+            ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+            flat = pa.array(np.concatenate([np.empty(0, dtype=np.int32), *ids]))
+            columns = [batch.column(0), pa.ListArray.from_arrays(ends, flat), *batch.columns[2:]]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", *keep])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col(text).cast("string").alias("_text"), *keep)

@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segwise.llm.components import components, stored
-from segwise.session import ship_package
+from segwise.llm.components import components
+from segwise.session import ship_package, stored
 
 #: Vectors per tile (about; tiles are dealt by hash) and coordinates added per step.
 TILE, STEP = 1024, 16

@@ -7,25 +7,35 @@ from pyspark.sql import functions as F
 
 from segwise.llm import bpe, embeddings, exact_dedup, mixing, ngram_join, quality, secrets, token_counts
 from segwise.llm import page_text as pages
+from segwise.session import ship_package, stored
 from segwise.sources.tables import read_table
 
 
 def held_out() -> Column:
-    """The third of the documents whose labels are never used for training."""
-    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    """The third of the documents whose labels are never used for training (rows without doc_id are not in it)."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
 
-def quality_model(docs: DataFrame, labels: DataFrame) -> quality.Discriminant:
-    """The quality classifier trained on all labelled documents outside the held-out third."""
-    train = labels.where(~held_out()).select("doc_id", F.col("quality").alias("_label"))
-    train = docs.select("doc_id", "text").join(train, "doc_id")
-    return quality.fit_discriminant(quality.class_sums(train, "text", "_label"))
+def quality_statistics(docs: DataFrame) -> DataFrame:
+    """``doc_id, statistics`` of every document: a few numbers that stand for its whole text."""
+    ship_package(docs.sparkSession)
+    return docs.select("doc_id", quality.statistics(F.col("text")).alias("statistics"))
+
+
+def quality_model(measured: DataFrame, labels: DataFrame) -> quality.Discriminant:
+    """The quality classifier trained on all labelled documents outside the held-out third.
+
+    Only the statistics of ``measured`` meet the labels, so no text is shuffled.
+    """
+    train = labels.where(~held_out()).select("doc_id", "quality")
+    return quality.fit_discriminant(quality.class_sums(measured.join(train, "doc_id"), "statistics", "quality"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality score and decision for every document."""
-    docs = read_table(spark, tables_dir, "documents")
-    scored = quality.score_quality(docs.select("doc_id", "text"), quality_model(docs, read_table(spark, tables_dir, "labels")))
+    """Quality score and decision for every document; each text is read once."""
+    measured = stored(spark, quality_statistics(read_table(spark, tables_dir, "documents")), "document-statistics")
+    model = quality_model(measured, read_table(spark, tables_dir, "labels"))
+    scored = measured.withColumn("score", quality.score_statistics(F.col("statistics"), model))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -31,9 +31,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from segwise.llm.components import components, stored
+from segwise.llm.components import components
 from segwise.llm.words import mix, shingles
-from segwise.session import ship_package
+from segwise.session import ship_package, stored
 
 #: Whole cells that a pair at the threshold is expected to share: by design, and at least.
 SHARED_CELLS, FEWEST_SHARED = 13.0, 10.0

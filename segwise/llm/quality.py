@@ -9,12 +9,10 @@ log densities, whose Mahalanobis distances are triangular solves with the stored
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segwise.llm.words import distinct, word_hashes
@@ -72,31 +70,35 @@ class Discriminant:
         return 1 / (1 + np.exp(-np.clip(density[1] - density[0], -500, 500)))
 
 
-def class_sums(labelled: DataFrame, text: str, label: str) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
-    """Per class: count, sum and sum of outer products of the statistics over all rows.
+def statistics(text: Column) -> Column:
+    """The transformed statistics of a text column as ``array<double>``: all that training and scoring need of a text."""
 
-    Tasks add up their own rows, so what reaches the driver is one short row per task and class.
-    """
-    ship_package(labelled.sparkSession)
-    d = len(STATISTICS)
+    @F.pandas_udf("array<double>")
+    def measure(texts):
+        import pandas as pd
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, 1 + d + d * d))
-        for batch in batches:
-            rows, labels = document_statistics(batch.column(0).to_pylist()), batch.column(1).to_numpy(zero_copy_only=False)
-            for c in (0, 1):
-                x = rows[labels == c]
-                sums[c] += np.concatenate([[len(x)], x.sum(axis=0), (x.T @ x).ravel()])
-        place = np.tile(np.arange(sums.shape[1]), 2)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat([0, 1], sums.shape[1])), pa.array(place), pa.array(sums.ravel())], ["c", "i", "v"]
-        )
+        return pd.Series(list(document_statistics([t if isinstance(t, str) else None for t in texts])))
+
+    return measure(text.cast("string"))
 
-    rows = labelled.where(F.col(label).isin(0, 1)).select(F.col(text).cast("string"), F.col(label).cast("int"))
-    total = np.zeros((2, 1 + d + d * d))
-    for c, i, v in rows.mapInArrow(add_up, "c long, i long, v double").groupBy("c", "i").agg(F.sum("v")).collect():
-        total[c, i] = v
-    return {c: (t[0], t[1 : 1 + d], t[1 + d :].reshape(d, d)) for c, t in enumerate(total)}
+
+def class_sums(labelled: DataFrame, statistics: str, label: str) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
+    """Per class: count, sum and sum of outer products of the ``statistics`` arrays over all rows.
+
+    One aggregation of two groups; labels other than 0 and 1 are left out.
+    """
+    d = len(STATISTICS)
+    pairs = [(i, j) for i in range(d) for j in range(i, d)]
+    x = [F.col(statistics)[i] for i in range(d)]
+    sums = [F.sum(v) for v in x] + [F.sum(x[i] * x[j]) for i, j in pairs]
+    rows = labelled.where(F.col(label).isin(0, 1)).groupBy(F.col(label).cast("int").alias("class"))
+    found = {c: (0.0, np.zeros(d), np.zeros((d, d))) for c in (0, 1)}
+    for c, n, *values in rows.agg(F.count("*"), *sums).collect():
+        products = np.zeros((d, d))
+        for (i, j), v in zip(pairs, values[d:]):
+            products[i, j] = products[j, i] = v
+        found[c] = float(n), np.array(values[:d]), products
+    return found
 
 
 def fit_discriminant(sums: dict[int, tuple[float, np.ndarray, np.ndarray]], diagonal: float = 0.1, pooled: float = 0.1) -> Discriminant:
@@ -122,17 +124,22 @@ def fit_discriminant(sums: dict[int, tuple[float, np.ndarray, np.ndarray]], diag
     return Discriminant(means, np.stack(whiteners), np.array(offsets))
 
 
+def score_statistics(statistics: Column, model: Discriminant) -> Column:
+    """The score (0 to 1) that the model gives to each array of statistics."""
+
+    @F.pandas_udf("double")
+    def score(rows):
+        import pandas as pd
+
+        return pd.Series(model.score(np.stack(rows)) if len(rows) else [], dtype="float64")
+
+    return score(statistics)
+
+
 def score_quality(docs: DataFrame, model: Discriminant, text: str = "text") -> DataFrame:
     """All columns of ``docs`` with ``score`` (0 to 1) from the whole text; null counts as empty.
 
     An input column called ``score`` is replaced.
     """
     ship_package(docs.sparkSession)
-
-    @F.pandas_udf("double")
-    def score(texts):
-        import pandas as pd
-
-        return pd.Series(model.score(document_statistics([t if isinstance(t, str) else None for t in texts])))
-
-    return docs.withColumn("score", score(F.col(text).cast("string")))
+    return docs.withColumn("score", score_statistics(statistics(F.col(text)), model))
