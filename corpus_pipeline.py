@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segwise.llm import bpe, exact_dedup, jobs, mixing, ngram_join, quality
-from segwise.llm.components import stored
+from segwise.session import stored
 from segwise.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
-    model = jobs.quality_model(docs, read_table(spark, tables_dir, "labels"))
+    model = jobs.quality_model(jobs.quality_statistics(docs), read_table(spark, tables_dir, "labels"))
     columns = docs.columns
     return quality.score_quality(docs, model).where("score >= 0.5").select(columns)
 
