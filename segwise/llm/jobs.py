@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segwise.llm import bpe, embeddings, exact_dedup, mixing, ngram_join, quality, secrets, token_counts
+from segwise.llm import bpe, embeddings, exact_dedup, line_dedup, manifest, mixing, ngram_join, quality, secrets, token_counts
+from segwise.llm import token_links as links
 from segwise.llm import page_text as pages
 from segwise.session import ship_package, stored
 from segwise.sources.tables import read_table
@@ -79,3 +82,23 @@ def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and groups of near-equal embeddings of the same label."""
     return embeddings.link_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the lines that ten or more documents share."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    cleaned = line_dedup.drop_frequent_lines(docs, line_dedup.index_lines(docs))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The root hash of all documents and every document's proof."""
+    leaf = manifest.leaf_digest("doc_id", "source", "lang", "n_chars", "text")
+    return manifest.prove(read_table(spark, tables_dir, "documents").select("doc_id", "lang", leaf.alias("leaf")))
+
+
+def token_links(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and a SentencePiece tokenizer correspond in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in (bpe.VOCABULARY_FILE, links.PIECES_FILE))
+    return links.link_tokens(read_table(spark, tables_dir, "documents").select("doc_id", "text"), *files)
