@@ -90,15 +90,24 @@ class Aligner:
         self.separate = not any("▁" in p.lstrip("▁") for p in names)
         self.size_a, self.size_b = np.array(list(map(len, self.bytes_a))), np.array(list(map(len, self.bytes_b)))
         self.written = [f"{i}{sign}" for i in range(max(len(self.bytes_a), len(names))) for sign in ",|;\n"]
-        self.forget()
-
-    def forget(self) -> None:
         self.number: dict[str, int] = {}
         self.texts: list[str] = []
+        self.uses = np.zeros(0, dtype=np.int64)
         #: Per word: whether both tokenizers keep its bytes, tokens of A and B, groups, links, first link and number of different ones.
         self.facts = np.zeros((0, 7), dtype=np.int64)
         self.pairs, self.times = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
 
+    def forget(self) -> None:
+        """Let go of the less used half of the words, or of more where many are used equally often."""
+        kept = np.flatnonzero(self.uses > np.median(self.uses))
+        words = list(self.number)
+        self.number = {words[i]: n for n, i in enumerate(kept)}
+        self.texts = [self.texts[i] for i in kept]
+        self.facts, self.uses = self.facts[kept], self.uses[kept] // 2
+        at = _ranges(self.facts[:, 5], self.facts[:, 6])
+        self.pairs, self.times = self.pairs[at], self.times[at]
+        self.facts[:, 5] = np.cumsum(self.facts[:, 6]) - self.facts[:, 6]
+
     def words(self, text: str) -> list[str]:
         """Parts of the text that can be aligned by themselves, each with the space before it left out."""
         return (BETWEEN_WORDS.split(text) if self.separate else [text]) if text else []
@@ -114,10 +123,11 @@ class Aligner:
     def learn(self, words: list[str]) -> None:
         """Align words that are not known yet."""
         a, b = [self._encode(w) for w in words], self.b.encode(words, num_threads=1)
+        part_a, part_b = self.bytes_a.__getitem__, self.bytes_b.__getitem__
         same = np.zeros(len(words), dtype=bool)
         for i, word in enumerate(words):
             whole = (" " + word).encode("utf-8", "surrogatepass")
-            same[i] = b"".join([self.bytes_a[t] for t in a[i]]) == whole == b"".join([self.bytes_b[t] for t in b[i]])
+            same[i] = b"".join(map(part_a, a[i])) == whole == b"".join(map(part_b, b[i]))
         facts, texts = np.zeros((len(words), 7), dtype=np.int64), [""] * len(words)
         good = np.flatnonzero(same)
         if len(good):
@@ -130,6 +140,7 @@ class Aligner:
         self.number |= {word: len(self.texts) + i for i, word in enumerate(words)}
         self.texts += texts
         self.facts = np.concatenate([self.facts, facts])
+        self.uses = np.concatenate([self.uses, np.zeros(len(words), dtype=np.int64)])
 
     def _align(self, a: list[list[int]], b: list[list[int]]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
         n_a, n_b = np.array(list(map(len, a))), np.array(list(map(len, b)))
@@ -177,15 +188,17 @@ class Aligner:
         if len(self.number) > REMEMBERED:
             self.forget()
         split = [self.words(t or "") for t in texts]
-        new = {w for words in split for w in words if w not in self.number}
-        if new:
+        words, ends = list(chain.from_iterable(split)), np.cumsum([0, *map(len, split)])
+        if new := set(words).difference(self.number):
             self.learn(list(new))
-        word = np.fromiter(map(self.number.__getitem__, chain.from_iterable(split)), np.int64)
-        text = np.repeat(np.arange(len(texts)), list(map(len, split)))
+        word = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        self.uses += np.bincount(word, minlength=len(self.uses))
+        text = np.repeat(np.arange(len(texts)), np.diff(ends))
         bad = np.bincount(text[self.facts[word, 0] == 0], minlength=len(texts)) > 0
+        parts = list(map(self.texts.__getitem__, word.tolist()))
+        groups = ["" if b else ";".join(parts[i:j]) for b, i, j in zip(bad, ends.tolist(), ends[1:].tolist())]
         word, text = word[~bad[text]], text[~bad[text]]
         numbers = np.stack([np.bincount(text, self.facts[word, k], len(texts)).astype(np.int64) for k in (1, 2, 3, 4)])
-        groups = ["" if b else ";".join([self.texts[self.number[w]] for w in words]) for b, words in zip(bad, split)]
 
         size, all_pairs = self.facts[word, 6], len(self.bytes_a) * len(self.bytes_b)
         at = _ranges(self.facts[word, 5], size)

@@ -64,6 +64,18 @@ def test_links_equal_all_pairs_of_every_group(spark, monkeypatch, frequent):
         assert r.n_best == sum(n for p, n in own.items() if count[p] == most[p[0]])
 
 
+def test_forgetting_words_does_not_change_results(monkeypatch):
+    with open(FILES[0], "rb") as a, open(FILES[1], "rb") as b:
+        aligner = token_links.Aligner(a.read(), b.read())
+    first = aligner.align(TEXTS)
+    monkeypatch.setattr(token_links, "REMEMBERED", 10)
+    for _ in range(3):
+        aligner.align(["the quick the lazy the", "ждать café"])
+        assert len(aligner.number) < 60
+        for x, y in zip(first, aligner.align(TEXTS)):
+            assert list(map(str, x)) == list(map(str, y))
+
+
 def test_common_ends_of_random_sequences():
     rng = np.random.default_rng(4)
     for share in (0.02, 0.3, 0.9):
