@@ -20,6 +20,7 @@ machine, the merge is computed with grouped aggregates and windows per key:
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -135,8 +136,18 @@ def _normalise_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return upserts, deletes
 
 
-def merge_campaigns(configs: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply change records to the campaign table; returns (merged table, deletes of unknown ids).
+class Settled(NamedTuple):
+    """Which upserts inserted rows, and which deletes removed one."""
+
+    upserts: DataFrame
+    deletes: DataFrame
+    inserts: DataFrame
+    ids: DataFrame
+    effective: DataFrame
+
+
+def settle(configs: DataFrame, changes: DataFrame) -> Settled:
+    """Work out the inserts and effective deletes of a change log.
 
     Which upserts insert a row depends on earlier deletes, and which rows a delete meets on
     earlier inserts.  Every round works out the inserts from what the last round knew and
@@ -179,7 +190,13 @@ def merge_campaigns(configs: DataFrame, changes: DataFrame) -> tuple[DataFrame,
         F.col("new_id").alias("id"), F.col("seq").alias("born"), "cluster_id", "promo_type", "keyed"
     )
     ids = initial.unionByName(born)
-    effective = _effective_deletes(ids, deletes)
+    return Settled(upserts, deletes, inserts, ids, _effective_deletes(ids, deletes))
+
+
+def merge_campaigns(configs: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply change records to the campaign table; returns (merged table, deletes of unknown ids)."""
+    spark = configs.sparkSession
+    upserts, deletes, inserts, _, effective = settle(configs, changes)
     merged = stored(spark, _final_rows(configs, upserts, inserts, effective), "campaign-merge")
     unknown = deletes.join(effective.select("change_id"), "change_id", "left_anti").select(
         "change_id", "target_id", F.col("seq.t").alias("changed_at")

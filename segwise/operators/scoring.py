@@ -119,4 +119,13 @@ def score(
     return labelled.drop("_valid", "_d", *zs)
 
 
+def membership_shift(new: Column, stored: Column) -> Column:
+    """Half the summed difference of two memberships: 0 for equal ones, 1 when all mass moved.
+
+    Null unless both have the same number of entries, none of them null.
+    """
+    apart = F.aggregate(F.zip_with(new, stored, lambda a, b: F.abs(a - b)), F.lit(0.0), lambda s, d: s + d)
+    return F.when(F.size(new) == F.size(stored), apart / 2)
+
+
 SCORED_COLUMNS = ["cluster", "pattern", "segment", "recommendation", "membership", "fuzzy_membership"]

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segwise.operators import campaigns
+from segwise.operators import campaign_history, campaigns
 from segwise.plans.history import latest_results, scoring_log
 from segwise.plans.modeling import score_baseline
 from segwise.session import output_dir
@@ -57,6 +57,12 @@ def merge_campaigns(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(publish_merge(configs, changes, base, new_run_id()))
 
 
+def campaigns_at_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored scoring with the campaign that applied to it, by the campaign change history."""
+    versions = campaign_history.campaign_versions(read_table(spark, tables_dir, "promo_configs"), read_table(spark, tables_dir, "promo_changes"))
+    return campaign_history.campaigns_at_scoring(scoring_log(spark, tables_dir), versions)
+
+
 def publish_merge(configs: DataFrame, changes: DataFrame, base: str, version: str) -> str:
     """Merge, report unknown deletes and write the new version; returns its folder."""
     merged, unknown = campaigns.merge_campaigns(configs, changes)

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segwise.operators import cleaning, fcm, population, profiling, scoring
+from segwise.operators.history import flatten_results
 from segwise.operators.lrfm import monthly_lrfm
 from segwise.plans.lines import billable_lines, lrfm_from_lines, order_lines
-from segwise.session import output_dir, shared_dir
+from segwise.session import output_dir, shared_dir, stored
 from segwise.sources import model as model_tables
+from segwise.sources.results import new_run_id
 from segwise.sources.snapshot import compact_layout, full_layout, write_snapshot
 from segwise.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def deployed_model(spark: SparkSession, tables_dir: str) -> model_tables.SegmentationModel:
     """Load and validate the deployed model tables of a folder."""
@@ -79,28 +85,61 @@ def export_compact_snapshot(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.parquet(path)
 
 
-def _shopper_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _scaled_features(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, tuple[float, ...], tuple[float, ...]]:
+    """All shoppers' standardised features, with the means and deviations they were scaled by."""
     feats = scoring.log_features(lrfm_from_lines(spark, tables_dir)).cache()
     means, stds = scoring.scaler_values(scoring.fit_scaler(feats))
-    z = scoring.standardize(feats, means, stds)
-    return fcm.training_features(z)
+    return fcm.training_features(scoring.standardize(feats, means, stds)), means, stds
+
+
+def _shopper_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _scaled_features(spark, tables_dir)[0]
+
+
+def _refit(spark: SparkSession, tables_dir: str, error: float, maxiter: int) -> tuple[model_tables.SegmentationModel, dict]:
+    """The deployed model with scaler and centres fitted anew on all shoppers, and how the fit ended."""
+    deployed = deployed_model(spark, tables_dir)
+    feats, means, stds = _scaled_features(spark, tables_dir)
+    fit = fcm.fcm_fit(feats, [list(c) for c in deployed.centers], m=deployed.m, error=error, maxiter=maxiter)
+    centers = tuple(tuple(float(v) for v in c) for c in fit["centers"])
+    return replace(deployed, means=means, stds=stds, centers=centers), fit
 
 
 def fcm_fit(spark: SparkSession, tables_dir: str, error: float = 0.005, maxiter: int = 1000) -> DataFrame:
     """Refit c-means on all shoppers from the deployed centres; centre, objective and iterations per cluster."""
-    centers = sorted(read_table(spark, tables_dir, "model_centers").collect(), key=lambda r: r["cluster"])
-    if len(centers) > model_tables.MAX_MODEL_ROWS:
-        raise ValueError("too many centres")
-    m = float(centers[0]["m"]) if centers and centers[0]["m"] is not None else model_tables.DEFAULT_M
-    feats = _shopper_features(spark, tables_dir)
-    fit = fcm.fcm_fit(feats, [r["center"] for r in centers], m=m, error=error, maxiter=maxiter)
-    rows = [
-        (r["cluster"], [float(v) for v in fit["centers"][i]], fit["objective"], fit["iterations"])
-        for i, r in enumerate(centers)
-    ]
+    model, fit = _refit(spark, tables_dir, error, maxiter)
+    rows = [(i, list(c), fit["objective"], fit["iterations"]) for i, c in enumerate(model.centers)]
     return spark.createDataFrame(rows, "cluster int, center array<double>, objective double, iterations int")
 
 
+def rescore_log_with_trained_model(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, error: float = 0.005, maxiter: int = 1000
+) -> DataFrame:
+    """Train on all shoppers, rescore every stored LRFM record and show which records change cluster.
+
+    The fit starts from the deployed centres, so cluster numbers keep their meaning.  The new
+    model is saved as a new version that ``load_model`` reads, with the number of records per
+    stored and new cluster beside it in ``cluster_moves.parquet``.
+    """
+    model, _ = _refit(spark, tables_dir, error, maxiter)
+    target = out_dir or os.path.join(output_dir(spark, "models"), f"version={new_run_id()}")
+    model_tables.save_model(spark, model, read_table(spark, tables_dir, "segment_catalog"), target)
+
+    flat = flatten_results(read_table(spark, tables_dir, "scoring_log")).where("has_lrfm").withColumnRenamed("cluster", "stored_cluster")
+    scored = scoring.score(flat, model_tables.load_model(spark, target))
+    before = read_table(spark, tables_dir, "scoring_memberships").select("result_id", F.col("membership").alias("stored_membership"))
+    shift = scoring.membership_shift(F.col("membership"), F.col("stored_membership"))
+    moved = F.when(F.col("cluster").isNotNull(), ~F.col("cluster").eqNullSafe(F.col("stored_cluster")))
+    columns = ["result_id", "tenant_id", "customer_id", "stored_cluster", "cluster", moved.alias("moved"), "membership", shift.alias("membership_shift")]
+    rescored = stored(spark, scored.join(before, "result_id", "left").select(*columns), "rescored-log")
+
+    moves = os.path.join(target, "cluster_moves.parquet")
+    rescored.groupBy("stored_cluster", "cluster").agg(F.count("*").alias("records")).coalesce(1).write.parquet(moves)
+    for r in spark.read.parquet(moves).orderBy("stored_cluster", "cluster").limit(model_tables.MAX_MODEL_ROWS).collect():
+        log.info("stored cluster %s, new cluster %s: %d records", r.stored_cluster, r.cluster, r.records)
+    return rescored
+
+
 def fcm_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partition coefficient and entropy of the deployed model over all scored shoppers."""
     from segwise.functions.fcm import partition_coefficient_term, partition_entropy_term
@@ -189,8 +228,6 @@ def train_segmentation_model(
             named[i]["recommendation"] if i in named else model_tables.UNKNOWN_RECOMMENDATION for i in range(chosen["c"])
         ),
     )
-    from segwise.sources.results import new_run_id
-
     target = out_dir or os.path.join(output_dir(spark, "models"), f"version={new_run_id()}")
     model_tables.save_model(spark, model, catalog, target)
     _, centers_df, catalog_df = model_tables.read_model_tables(spark, target)
