@@ -12,10 +12,10 @@ from segwise.functions.headers import resolve_headers
 from segwise.operators import cleaning, lrfm, scoring, segmentation
 from segwise.session import output_dir, stored
 from segwise.sources import model as model_tables
-from segwise.sources.results import append_results, append_run, newest_runs, read_results, read_run
+from segwise.sources.results import append_results, new_run_id, read_results, read_run, transaction_results
 from segwise.sources.model import SegmentationModel
 from segwise.sources.tables import read_table
-from segwise.sources.uploads import malformed_json, read_json_transactions, read_transactions, read_workbooks, refused_uploads
+from segwise.sources.uploads import accepted_files, malformed_json, read_json_transactions, read_transactions, read_workbooks, refused_uploads
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +71,7 @@ def _segment_and_append(spark: SparkSession, raw: DataFrame, tables_dir: str, lo
     model = model_tables.load_model(spark, tables_dir)
     scored = segmentation.segment_uploads(raw, model)
     path = log_path or output_dir(spark, "result_log")
-    return read_run(spark, path, append_results(scored, path))
+    return transaction_results(read_run(spark, path, append_results(scored, path)))
 
 
 def segment_upload_files(spark: SparkSession, tables_dir: str, log_path: str | None = None) -> DataFrame:
@@ -86,7 +86,7 @@ def segment_local_uploads(spark: SparkSession, tables_dir: str, log_path: str |
 
 
 def result_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """The result log as it stands (newest run of each batch)."""
+    """The result log as it stands (newest run of each batch and source)."""
     return read_results(spark, log_path)
 
 
@@ -105,7 +105,7 @@ def segment_upload_folder(
     # Files are broken as a whole: no part of one is scored.
     sound = rows.where("line_no is not null").join(broken, "source_file", "left_anti").join(files, "source_file")
     run_id = append_results(segmentation.segment_batches(sound, model, "file"), path)
-    written = read_run(spark, path, run_id)
+    written = transaction_results(read_run(spark, path, run_id))
     empty = _without_results(sound.select("source_file"), written)
     unknown = rows.select("source_file").join(files, "source_file", "left_anti").distinct()
     refused = refused_uploads(spark, folder)
@@ -126,7 +126,7 @@ def segment_json_submissions(
     path = log_path or output_dir(spark, "result_log")
     records = read_json_transactions(spark, json_dir, "source_file string").join(submissions, "source_file")
     run_id = append_results(segmentation.segment_batches(records, model, "transactions"), path)
-    written = read_run(spark, path, run_id)
+    written = transaction_results(read_run(spark, path, run_id))
     malformed_json(spark, json_dir, "source_file string").write.parquet(f"{path}/malformed/run_id={run_id}")
     _report(_without_results(submissions.select("source_file"), written), path, run_id)
     return written
@@ -150,23 +150,47 @@ SUBMITTED_COLUMNS = ["submission_id", "tenant_id", "batch_id", "customer_id", *s
 
 
 def segment_lrfm_records(spark: SparkSession, tables_dir: str, log_path: str | None = None) -> DataFrame:
-    """Score ready-made LRFM records, each a batch of its own, and append them with source 'lrfm'.
+    """Score ready-made LRFM records, each a batch of its own, and append them to the result log with source 'lrfm'.
 
-    Rejected records are written to ``<log>/rejected`` with the reason.  As each record is a batch,
-    this log has one folder per tenant instead of one per batch.
+    Rejected records are written to ``<log>/rejected`` with the reason.
     """
-    path = log_path or output_dir(spark, "lrfm_log")
+    path = log_path or output_dir(spark, "result_log")
     sent = read_table(spark, tables_dir, "scoring_log").where("lrfm is not null")
     sent = sent.select(F.col("result_id").alias("submission_id"), "tenant_id", "customer_id", "lrfm", "transaction_date")
     scored = segmentation.score_submitted(sent, model_tables.load_model(spark, tables_dir))
     batch = F.concat(F.lit("lrfm-"), F.col("submission_id").cast("string"))
     scored = stored(spark, scored.withColumns({"batch_id": batch, "source": F.lit("lrfm")}), "scored-lrfm")
-    accepted = scored.where("problem is null").select(*SUBMITTED_COLUMNS)
-    run_id = append_run(accepted.hint("rebalance", "tenant_id"), path, ["tenant_id"])
+    accepted = scored.where("problem is null").withColumnRenamed("transaction_date", "last_transaction_date")
+    run_id = append_results(accepted.withColumn("created_at", F.lit(None).cast("timestamp_ntz")), path, folder="lrfm")
     rejected = scored.where("problem is not null").select("submission_id", "tenant_id", "customer_id", "lrfm", "problem")
     rejected.write.parquet(f"{path}/rejected/run_id={run_id}")
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in accepted.schema) + ", run_id string"
-    return newest_runs(spark, path, schema).where(F.col("run_id") == run_id).select(*SUBMITTED_COLUMNS)
+    written = read_run(spark, path, run_id).withColumnRenamed("last_transaction_date", "transaction_date")
+    submission = F.substring("batch_id", len("lrfm-") + 1, 20).cast("bigint")
+    return written.withColumn("submission_id", submission).select(*SUBMITTED_COLUMNS)
+
+
+def score_all_sources(
+    spark: SparkSession, tables_dir: str, json_dir: str, submissions: DataFrame, log_path: str | None = None
+) -> DataFrame:
+    """Score upload files, JSON submissions and ready-made LRFM records into one log, and report from it.
+
+    ``json_dir`` and ``submissions`` are those of ``segment_json_submissions``.  Returns batches,
+    results and customers per tenant, source and segment, over everything the log holds.
+    """
+    path = log_path or output_dir(spark, "result_log")
+    raw = payment_uploads(spark, tables_dir)
+    written = segment_upload_files(spark, tables_dir, path)
+    _report(_without_results(accepted_files(raw).select("source_file"), written), path, new_run_id())
+    segment_json_submissions(spark, json_dir, submissions, model_tables.load_model(spark, tables_dir), path)
+    segment_lrfm_records(spark, tables_dir, path)
+    return result_summary(result_log(spark, path))
+
+
+def result_summary(results: DataFrame) -> DataFrame:
+    """Distinct batches, results and distinct named customers per tenant, source and segment."""
+    return results.groupBy("tenant_id", "source", "segment").agg(
+        F.count_distinct("batch_id").alias("batches"), F.count("*").alias("results"), F.count_distinct("customer_id").alias("customers")
+    )
 
 
 def json_submission_lrfm(spark: SparkSession, json_dir: str) -> DataFrame:
