@@ -301,8 +301,11 @@ def near_groups(
     placed = stored(spark, placed.select("key", "x", F.coalesce("root", "set_id").alias("part")), "cell-parts")
     main = best.withColumn("set_id", F.col("y.set_id")).join(part, "set_id", "left")
     main = main.select("key", F.coalesce("root", "set_id").alias("main"))
-    outside = placed.join(main, "key").where("part <> main").select("key", F.col("x").alias("y"), F.col("part").alias("q"))
-    left = placed.join(outside, "key").where((F.col("part") != F.col("q")) & allowed)
+    placed = placed.join(main, "key")
+    outside = placed.where("part <> main").select("key", F.col("x").alias("y"), F.col("part").alias("q"))
+    # Two texts that are both outside meet once.
+    once = (F.col("part") == F.col("main")) | (F.col("x.set_id") < F.col("y.set_id"))
+    left = placed.join(outside, "key").where((F.col("part") != F.col("q")) & once & allowed)
     found = found.union(links(_pairs(left)))
 
     part = components(spark, found).select(F.col("id").alias("set_id"), "root")
