@@ -10,6 +10,7 @@ import csv
 import io
 import zipfile
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice
 from urllib.parse import urlsplit
 from xml.etree import ElementTree
@@ -20,12 +21,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segwise.functions.headers import CANONICAL, resolve_headers
-from segwise.session import ship_package
+from segwise.session import ship_package, stored
+from segwise.sources import csv_files
 from segwise.sources.workbooks import sheet_rows
 
 ACCEPTED_EXTENSIONS = ("csv", "xls", "xlsx")
 # Text that spreadsheet tools write for a missing value.
 NA_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None", "-")
+#: The most that one task reads of a file that cannot be split (an Arrow value has room for 2 GB).
+WHOLE_FILE_BYTES = 2**31 - 2**20
 JSON_SCHEMA = "customer_id string, transaction_date string, invoice_id string, amount string"
 
 
@@ -50,19 +54,36 @@ def read_transactions(spark: SparkSession, folder: str, missing: tuple[str, ...]
     ``source_file`` is the path below the folder, ``line_no`` counts a file's records from 1, and
     the four transaction fields hold the text as written; cells equal to one of ``missing`` are
     null.  A file that cannot be read, lacks a field or holds no record gives one row without a
-    ``line_no`` whose ``problem`` says so.  Files are parsed in parallel, each by one task that
-    holds its bytes (at most 2 GB).
+    ``line_no`` whose ``problem`` says so.
+
+    CSV files of any size are read in splits.  Workbooks, and CSV files with quoted line ends,
+    are parsed whole by one task each; beyond ``WHOLE_FILE_BYTES`` they are a problem of their
+    own, not of the folder.  Files with other extensions are never opened, and files without a
+    single byte give no row.
     """
     ship_package(spark)
-    files = _files(spark, folder).where(file_extension(F.col("source_file")).isin(*ACCEPTED_EXTENSIONS))
-    fields = ", ".join(f"{field} string" for field in CANONICAL)
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["source_file"].to_pylist(), batch["content"]):
-                yield from _parse_upload(name, content.as_py(), set(missing))
-
-    return files.select("source_file", "content").mapInArrow(parse, f"source_file string, line_no long, {fields}, problem string")
+    files = _files(spark, folder).select("source_file", "length", "file")
+    surveyed = files.where(file_extension(F.col("source_file")) == "csv").join(csv_files.survey(spark, folder), "file", "left")
+    surveyed = stored(spark, csv_files.locate_fields(surveyed, CANONICAL, resolve_headers), "csv-headers")
+    spans = F.coalesce(F.array_contains("notes", csv_files.SPANS), F.lit(False))
+    problem = (
+        F.when(F.array_contains("notes", csv_files.NOT_TEXT), f"not readable: {csv_files.NOT_TEXT}")
+        .when(~spans & F.col("lacking").isNotNull(), F.concat(F.lit("no column for "), "lacking"))
+    )
+    surveyed = surveyed.withColumn("problem", problem)
+    sound = surveyed.where("problem is null")
+
+    split = csv_files.read_located(spark, folder, sound.where(~spans), CANONICAL, missing)
+    split = stored(spark, split, "csv-records")
+    empty = sound.where(~spans).join(split.select("source_file"), "source_file", "left_anti").withColumn("problem", F.lit("no records"))
+
+    spanning = [row.file for row in sound.where(spans).select("file").collect()]
+    whole = file_extension(F.col("source_file")).isin("xls", "xlsx") | F.col("file").isin(spanning)
+    large = files.where(whole & (F.col("length") > WHOLE_FILE_BYTES)).withColumn("problem", F.lit("too large to be read whole"))
+
+    problems = [df.select("source_file", "problem") for df in (surveyed.where("problem is not null"), empty, large)]
+    parts = [csv_files.numbered(split).select("source_file", "line_no", *CANONICAL), _read_whole(spark, folder, spanning, missing), *problems]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def refused_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,10 +92,29 @@ def refused_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    """All files below a folder with ``source_file``, their path from there."""
+    """All files below a folder with ``source_file``, their path from there, and ``file``, their full address."""
     root = F.lit(urlsplit(folder).path.rstrip("/") + "/")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.withColumn("source_file", F.substring("path", F.position(root, "path") + F.length(root), F.length("path")))
+    below = F.substring("path", F.position(root, "path") + F.length(root), F.length("path"))
+    return files.select("*", below.alias("source_file"), F.col("_metadata.file_path").alias("file"))
+
+
+def _read_whole(spark: SparkSession, folder: str, spanning: list[str], missing: tuple[str, ...]) -> DataFrame:
+    """Transactions of the workbooks and of the CSV files in ``spanning``, one task per file.
+
+    The conditions use file details only, so Spark leaves out other files before it opens any.
+    """
+    address = F.col("_metadata.file_path")
+    chosen = file_extension(address).isin("xls", "xlsx") | address.isin(spanning)
+    files = _files(spark, folder).where(chosen & (F.col("_metadata.file_size") <= WHOLE_FILE_BYTES))
+    fields = ", ".join(f"{field} string" for field in CANONICAL)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch["source_file"].to_pylist(), batch["content"]):
+                yield from _parse_upload(name, content.as_py(), set(missing))
+
+    return files.select("source_file", "content").mapInArrow(parse, f"source_file string, line_no long, {fields}, problem string")
 
 
 def _parse_upload(name: str, content: bytes, missing: set[str]) -> Iterator[pa.RecordBatch]:

@@ -97,6 +97,43 @@ def test_each_file_is_read_by_its_own_headers(spark, tmp_path):
     assert [(r.source_file, r.problem) for r in rows[2:]] == [("c.csv", "no column for amount"), ("d.csv", "no records")]
 
 
+def test_a_large_file_is_read_in_splits_and_numbered_throughout(spark, tmp_path):
+    # Made-up uploads: two long files with different columns, and one with a line end inside quotes.
+    n = 3000
+    (tmp_path / "a b+c%.csv").write_text("\ufeffnote,customer_id,transaction_date,invoice_id,amount\n" + "".join(f'"x, ""y""",A{i},2024-01-01,,{i}\n' for i in range(1, n + 1)))
+    (tmp_path / "deep").mkdir()
+    (tmp_path / "deep" / "b.CSV").write_text("\nharga,tgl,invoice,userid\n\n" + "".join(f"{i},2024-01-01,I,B{i}\r\n" for i in range(1, n + 1)))
+    (tmp_path / "c.csv").write_text('customer_id,transaction_date,invoice_id,amount,note\nC1,2024-01-01,I,1,"two\nlines"\nC2,2024-01-01,I,2,\n')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        rows = read_transactions(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    found = sorted((r.source_file, r.line_no, r.customer_id, r.invoice_id, r.amount) for r in rows if r.invoice_id)
+    assert found == [("c.csv", i, f"C{i}", "I", str(i)) for i in (1, 2)] + [("deep/b.CSV", i, f"B{i}", "I", str(i)) for i in range(1, n + 1)]
+    others = sorted((r.line_no, r.source_file, r.customer_id, r.amount) for r in rows if not r.invoice_id)
+    assert others == [(i, "a b+c%.csv", f"A{i}", str(i)) for i in range(1, n + 1)]
+
+
+def test_files_too_large_or_refused_do_not_stop_a_folder(spark, tmp_path):
+    # Made-up uploads; the large files are sparse and take no room on disk.
+    (tmp_path / "a.csv").write_text("customer_id,transaction_date,invoice_id,amount\nA,2024-01-01,I1,10\n")
+    (tmp_path / "b.csv").write_bytes(b"customer_id,transaction_date,invoice_id,amount\n\xff,2024-01-01,I1,10\n")
+    (tmp_path / "empty.csv").write_text("\n")
+    for name in ("film.mp4", "huge.xlsx"):
+        with open(tmp_path / name, "wb") as file:
+            file.truncate(3 << 30)
+    rows = {r.source_file: (r.line_no, r.customer_id, r.problem) for r in read_transactions(spark, str(tmp_path)).collect()}
+    lacking = "no column for customer_id, transaction_date, invoice_id, amount"
+    assert rows == {
+        "a.csv": (1, "A", None),
+        "b.csv": (None, None, "not readable: not UTF-8"),
+        "empty.csv": (None, None, lacking),
+        "huge.xlsx": (None, None, "too large to be read whole"),
+    }
+
+
 def test_only_finished_runs_are_read(spark, tmp_path):
     schema = "tenant_id int, batch_id string, source string, v int"
     log = str(tmp_path / "log")
