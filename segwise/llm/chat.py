@@ -98,8 +98,11 @@ def format_conversations(messages: DataFrame, best: int = 1, learn_from: str = "
 
     ``formatted`` holds all turns from root to leaf; ``learned`` lists the spans (start and
     length in code points) of the texts whose role is ``learn_from``.  Null roles and texts
-    count as empty.  Every tree with a leaf yields its best path; no messages, no rows.
+    count as empty.  Every tree with a leaf yields its best path; no messages, no rows.  Messages
+    whose ``tree`` is null form one tree together.
     """
+    # Joins never match nulls, but they do match structs that hold one.
+    messages = messages.withColumn("tree", F.struct("tree"))
     paths = reply_paths(messages, best)
     said = messages.select("tree", "node", F.col("role").alias("who"), escaped(F.col("role")).alias("role"), escaped(F.col("text")).alias("text"))
     head = F.concat(F.lit(START), F.col("role"), F.lit(BODY))
@@ -112,7 +115,7 @@ def format_conversations(messages: DataFrame, best: int = 1, learn_from: str = "
     whole = piece.groupBy("tree", "branch").agg(turns.alias("turns"))
     learned = F.filter("turns", lambda t: t["who"] == learn_from)
     return whole.select(
-        "tree",
+        "tree.tree",
         "branch",
         F.array_join("turns.piece", "").alias("formatted"),
         F.transform(learned, lambda t: F.struct(t["start"].alias("start"), t["length"].alias("length"))).alias("learned"),

@@ -108,7 +108,9 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, tile: int = TILE)
     Vectors link when their labels are equal and not null, their lengths agree, and their cosine
     in double precision is at least ``threshold`` (above 0).  A vector that is null, empty or zero,
     or holds a null or non-finite component, links with nothing.  ``component_id`` is the smallest
-    vec_id that links lead to, its own included; ``kept`` marks that vector.
+    vec_id that links lead to, its own included; ``kept`` marks that vector.  Vectors without a
+    vec_id link like all others; if a group has no vec_id at all, its ``component_id`` is null and
+    all its vectors are kept.  Vectors that share a vec_id stay separate rows.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -117,10 +119,12 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, tile: int = TILE)
     usable = F.col("label").isNotNull() & (norm > 0) & (norm < math.inf)
     wide = wide.withColumn("norm", F.when(usable, norm))
     unit = F.transform("x", lambda v: v / F.col("norm") + F.lit(0.0))
-    good = wide.where("norm is not null").select("vec_id", "label", unit.alias("unit"), F.xxhash64("label", unit).alias("h"))
+    good = wide.where("norm is not null").select("vec_id", "label", unit.alias("unit"))
+    good = good.withColumn("h", _digest())
     good = stored(spark, good, "unit-vectors")
-    alike = good.groupBy("label", "unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    alike = stored(spark, alike, "distinct-vectors")
+    alike = good.groupBy("label", "unit").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    # Distinct vectors get numbers of their own, as vec_ids can be missing or repeated; writing fixes them.
+    alike = stored(spark, alike.withColumn("id", F.monotonically_increasing_id()), "distinct-vectors")
 
     links = [_links_of_size(alike.where(F.size("unit") == n), n, threshold, tile) for (n,) in alike.select(F.size("unit")).distinct().collect()]
     if not links:
@@ -132,14 +136,19 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, tile: int = TILE)
     part = components(spark, found.select(F.col("id").alias("a"), F.col("linked").alias("b")))
     counts = found.groupBy("id").agg(F.sum("n_links").alias("n"))
     groups = alike.join(counts, "id", "left").join(part, "id", "left")
-    groups = groups.select("label", "unit", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"), F.coalesce("root", "id").alias("root"), "id")
-    groups = groups.select(F.xxhash64("label", "unit").alias("h"), "n_links", "root", "id")
+    n_links = (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links")
+    groups = groups.select(_digest().alias("h"), n_links, F.coalesce("root", "id").alias("root"), "first_id")
     groups = stored(spark, groups, "vector-groups")
-    lowest = groups.groupBy("root").agg(F.min("id").alias("lowest"))
+    lowest = groups.groupBy("root").agg(F.min("first_id").alias("lowest"))
     groups = stored(spark, groups.join(lowest, "root").select("h", "n_links", "lowest"), "vector-components")
     placed = good.select("vec_id", "h").join(groups, "h").select("vec_id", "n_links", F.col("lowest").alias("component_id"))
     alone = wide.where("norm is null").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    return placed.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return placed.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def _digest() -> Column:
+    """128 bits that stand for a label and its unit vector, so that joins need not carry vectors."""
+    return F.struct(F.xxhash64("label", "unit").alias("a"), F.xxhash64(F.lit(1), "label", "unit").alias("b"))
 
 
 def _links_of_size(alike: DataFrame, size: int, threshold: float, tile: int) -> DataFrame:

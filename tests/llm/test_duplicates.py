@@ -145,3 +145,10 @@ def test_vector_links_match_brute_force_with_odd_rows(spark):
         got = {r.vec_id: r for r in link_vectors(spark.createDataFrame(rows, schema), tile=tile).collect()}
         assert {i: r.component_id for i, r in got.items()} == want
         assert {i: r.n_links for i, r in got.items()} == {i: sum(i in link for link in links) for i in want}
+
+
+def test_vectors_without_an_id_link_like_others(spark):
+    rows = [(None, [1.0, 0.0], 0), (7, [1.0, 0.01], 0), (7, [0.0, 1.0], 0), (9, [0.0, 2.0], 0), (None, [-1.0, 0.0], 0), (None, None, 0)]
+    got = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    want = [(None, 0, None, True), (None, 0, None, True), (None, 1, 7, False), (7, 1, 7, True), (7, 1, 7, True), (9, 1, 7, False)]
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
