@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from segwise.functions.headers import resolve_headers
 from segwise.operators import cleaning, lrfm, scoring, segmentation
-from segwise.session import output_dir, stored
+from segwise.session import output_dir, stored, stored_rows
 from segwise.sources import model as model_tables
 from segwise.sources.results import append_results, new_run_id, read_results, read_run, transaction_results
 from segwise.sources.model import SegmentationModel
@@ -27,11 +27,13 @@ def payment_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "payment_uploads")
 
 
-def clean_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed transactions that survive the cleaning rules, with their file, line and tenant."""
-    return cleaning.clean_transactions(
-        payment_uploads(spark, tables_dir), keep=["source_file", "line_no", "tenant_id"]
-    )
+def clean_uploads(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Typed transactions that survive the cleaning rules, with their file, line and tenant.
+
+    With ``strict`` the result is written at once, and it is an error if no transaction survives.
+    """
+    kept = cleaning.clean_transactions(payment_uploads(spark, tables_dir), keep=["source_file", "line_no", "tenant_id"])
+    return stored_rows(spark, kept, "clean-uploads", "no upload has a usable transaction") if strict else kept
 
 
 def upload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,22 +69,27 @@ def resolve_upload_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, column_name string, position int, target string")
 
 
-def _segment_and_append(spark: SparkSession, raw: DataFrame, tables_dir: str, log_path: str | None) -> DataFrame:
+def _segment_and_append(spark: SparkSession, raw: DataFrame, tables_dir: str, log_path: str | None, strict: bool) -> DataFrame:
     model = model_tables.load_model(spark, tables_dir)
     scored = segmentation.segment_uploads(raw, model)
     path = log_path or output_dir(spark, "result_log")
+    if strict:
+        scored = stored_rows(spark, scored, "scored-uploads", "no upload has a usable transaction")
     return transaction_results(read_run(spark, path, append_results(scored, path)))
 
 
-def segment_upload_files(spark: SparkSession, tables_dir: str, log_path: str | None = None) -> DataFrame:
-    """Score every uploaded file per customer and append the results to the log as one run."""
-    return _segment_and_append(spark, payment_uploads(spark, tables_dir), tables_dir, log_path)
+def segment_upload_files(spark: SparkSession, tables_dir: str, log_path: str | None = None, strict: bool = False) -> DataFrame:
+    """Score every uploaded file per customer and append the results to the log as one run.
+
+    With ``strict`` it is an error if no file has a usable transaction; the log then stays as it was.
+    """
+    return _segment_and_append(spark, payment_uploads(spark, tables_dir), tables_dir, log_path, strict)
 
 
-def segment_local_uploads(spark: SparkSession, tables_dir: str, log_path: str | None = None) -> DataFrame:
-    """Conform local-language headers by the header rules, then segment like English uploads."""
+def segment_local_uploads(spark: SparkSession, tables_dir: str, log_path: str | None = None, strict: bool = False) -> DataFrame:
+    """Conform local-language headers by the header rules, then segment like English uploads (``strict`` as there)."""
     raw = cleaning.auto_map_columns(read_table(spark, tables_dir, "payment_uploads_local"), strict=True)
-    return _segment_and_append(spark, raw, tables_dir, log_path)
+    return _segment_and_append(spark, raw, tables_dir, log_path, strict)
 
 
 def result_log(spark: SparkSession, log_path: str) -> DataFrame:

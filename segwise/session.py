@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "spark.segwise.output.dir"
@@ -77,6 +78,22 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+class EmptyResultError(ValueError):
+    """A step that has to keep some rows kept none."""
+
+
+def stored_rows(spark: SparkSession, df: DataFrame, name: str, problem: str) -> DataFrame:
+    """Like ``stored``, but without any row it raises ``EmptyResultError(problem)``.
+
+    Rows are counted while they are written, so the check costs no pass of its own.
+    """
+    written = Observation()
+    out = stored(spark, df.observe(written, F.count("*").alias("rows")), name)
+    if not written.get["rows"]:
+        raise EmptyResultError(problem)
+    return out
+
+
 _SHIPPED: set[str] = set()
 
 
