@@ -53,5 +53,10 @@ def test_strict_cleaning_fails_when_nothing_is_left(spark, tmp_path):
     assert uploads.clean_uploads(spark, str(tmp_path)).isEmpty()
     with pytest.raises(EmptyResultError):
         uploads.clean_uploads(spark, str(tmp_path), strict=True)
+    for name in ("model_scaler", "model_centers", "segment_catalog"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{data_dir('sf0.001')}/{name}.parquet")
+    with pytest.raises(EmptyResultError):
+        uploads.segment_upload_files(spark, str(tmp_path), str(tmp_path / "log"), strict=True)
+    assert not (tmp_path / "log").exists()
     usable = uploads.clean_uploads(spark, data_dir("sf0.001"), strict=True)
     assert usable.count() == uploads.clean_uploads(spark, data_dir("sf0.001")).count() > 0
