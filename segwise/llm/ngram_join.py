@@ -2,26 +2,30 @@
 
 A text's shingle hashes are XORed into the cells of a sketch.  A shingle that only one of
 two texts has changes one cell, so the number of unequal cells never exceeds the sets'
-symmetric difference, and sets of Jaccard similarity s differ in at most (1-s)/(1+s) of
-their summed sizes.  Two such bounds are used:
+symmetric difference, and a text of n shingles differs from one of Jaccard similarity s by
+at most n (1-s)/s of them.  Two such bounds are used:
 
-* *Pigeonhole join.*  Texts of one size band share a cell count that is chosen so that
-  linked texts keep whole cells in common; equal cells are join keys.  The chance that a
-  pair exactly at the threshold has none is below 1 in 10,000 and falls steeply above it.
+* *Pigeonhole join.*  Texts of one size band share a cell count.  A text that fills more cells
+  than a linked text can change has a whole cell in common with every such text; equal
+  cells are join keys.
 * *Hamming filter.*  A 512-bit sketch per text rejects joined pairs whose bits differ too
   often, without a look at the sets.
 
 Surviving pairs are verified on the full sets.  Shingles that a large share of all texts
-contain (boilerplate passages) are left out of the join keys of texts that stay
-recognisable without them: leaving the same shingles out on both sides only lowers the
-difference.  Within a key the texts are first compared with its best connected member, and
-only those that end up outside that member's component with the others, so a large group
-of near copies costs one comparison per copy, not one per pair.
+contain (boilerplate passages) are left out of the cells: leaving the same shingles out on
+both sides only lowers the difference.  Texts that then fill too few cells for the guarantee,
+mostly such that consist of a shared passage, get further keys: their first shingles in an
+order that puts the common ones last.  Of two linked texts, one of the first seventh of the
+smaller is among the first quarter of the larger (at similarity 0.75), so a text only brings
+others together under a common shingle if nearly all of it is common.  No link is left to chance.
+
+Within a key the texts are first compared with its best connected member, and only those that
+end up outside that member's component with the others, so a large group of near copies costs
+one comparison per copy, not one per pair.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -35,8 +39,8 @@ from segwise.llm.components import components
 from segwise.llm.words import mix, shingles
 from segwise.session import ship_package, stored
 
-#: Whole cells that a pair at the threshold is expected to share: by design, and at least.
-SHARED_CELLS, FEWEST_SHARED = 13.0, 10.0
+#: Cells of a sketch for each shingle of the largest texts in its size band, and further cells.
+CELLS_PER_SHINGLE, FURTHER_CELLS = 0.45, 12
 #: A shingle is common if more than this share of all texts, and this many texts, have it.
 COMMON_SHARE, COMMON_TEXTS = 1 / 2000, 32
 #: Texts counted together when common shingles are sought.
@@ -46,28 +50,10 @@ MEMBER_BITS = 1 << 23
 WORDS_OF_BITS = [f"bits{i}" for i in range(8)]
 
 
-def shared_cells(cells: int, size: int, kept: int, similarity: float) -> float:
-    """Expected whole cells that a text shares with its least convenient partner at the threshold.
-
-    ``size`` is the text's shingle count and ``kept`` how many of them the cells cover.
-    """
-    fewest = math.inf
-    for partner in (similarity * size, size, size / similarity):
-        common = similarity / (1 + similarity) * (size + partner)
-        differing = size + partner - 2 * common
-        covered = kept - max(size - common, 0)
-        if covered <= 0:
-            return 0.0
-        fewest = min(fewest, cells * (1 - math.exp(-covered / cells)) * math.exp(-differing / cells))
-    return fewest
-
-
-def cells_of_band(band: int, similarity: float) -> int:
-    """Cells of the sketches of texts with up to ``2 ** band`` shingles."""
-    size, cells = 2**band, 4
-    while cells < 2 * size + 64 and shared_cells(cells, size, size, similarity) < SHARED_CELLS:
-        cells = int(cells * 1.1) + 1
-    return cells
+def bands(size: int, percent: int) -> list[int]:
+    """The size bands (up to ``2 ** band`` shingles) of a text; linked texts have one in common."""
+    band = max(0, size - 1).bit_length()
+    return [band, band + 1] if 100 * size > percent * 2**band else [band]
 
 
 def cell_keys(hashes: np.ndarray, cells: int, tag: int) -> np.ndarray:
@@ -91,32 +77,22 @@ def set_hash(hashes: np.ndarray) -> int:
     return int(np.bitwise_xor.reduce(mix(hashes + np.uint64(1))) ^ mix(hashes.sum(keepdims=True))[0]) if len(hashes) else 0
 
 
-class _Sketcher:
-    """Join keys and bit sketches of shingle sets; cell counts are worked out once per band."""
-
-    def __init__(self, common: np.ndarray, similarity: float):
-        self.common, self.similarity, self.cells = common, similarity, {}
+def join_keys(hashes: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of a shingle set, and those under which it only meets smaller sets.
 
-    def _cells(self, band: int) -> int:
-        if band not in self.cells:
-            self.cells[band] = cells_of_band(band, self.similarity)
-        return self.cells[band]
-
-    def keys(self, hashes: np.ndarray) -> np.ndarray:
-        size = len(hashes)
-        rare = hashes
-        if len(self.common) and size:
-            at = np.searchsorted(self.common, hashes)
-            at[at == len(self.common)] = 0
-            rare = hashes[self.common[at] != hashes]
-        band = max(0, size - 1).bit_length()
-        found = []
-        for b in (band, band + 1) if size / self.similarity > 2**band else (band,):
-            cells = self._cells(b)
-            found.append(cell_keys(rare, cells, b))
-            if len(rare) < size and shared_cells(cells, size, len(rare), self.similarity) < FEWEST_SHARED:
-                found.append(cell_keys(hashes, cells, b + 32))
-        return np.concatenate(found)
+    Of two linked sets, one of the smaller set's keys of the first kind is among all keys of the
+    larger.  Both arguments are sorted hashes; ``common`` are the shingles of a large share of all texts.
+    """
+    size, often = len(hashes), np.zeros(len(hashes), dtype=bool)
+    if len(common) and size:
+        often = common[np.minimum(np.searchsorted(common, hashes), len(common) - 1)] == hashes
+    rare = hashes[~often]
+    cells = [cell_keys(rare, int(CELLS_PER_SHINGLE * 2**b) + FURTHER_CELLS, b) for b in bands(size, percent)]
+    if not size or min(map(len, cells)) > size * (100 - percent) // percent:
+        return np.concatenate(cells), hashes[:0]
+    shorter, longer = (size * (100 - percent) // whole + 1 for whole in (100 + percent, 100))
+    first = mix(np.concatenate([rare, hashes[often]])[:longer] + np.uint64(1))
+    return np.concatenate([*cells, first[:shorter]]), first[shorter:]
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -166,10 +142,12 @@ def common_shingles(texts: DataFrame, width: int) -> np.ndarray:
 
 
 def shingle_profiles(
-    spark: SparkSession, docs: DataFrame, text: str, width: int, similarity: float, keep: tuple[str, ...] = ()
+    spark: SparkSession, docs: DataFrame, text: str, width: int, percent: int, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, set_id``, its bit sketch, its join keys and the columns in ``keep``.
 
+    ``keys`` and ``larger_keys`` are the two kinds of ``join_keys``.
+
     ``set_id`` is a hash of the whole set, so copies share it (0: empty set); within a task
     only the first of several copies carries keys.
     """
@@ -177,22 +155,24 @@ def shingle_profiles(
     common = spark.sparkContext.broadcast(common_shingles(docs.select(text), width))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sketcher, seen = _Sketcher(common.value, similarity), set()
+        seen = set()
         for batch in batches:
-            sizes, ids, bits, keys = [], [], [], []
+            sizes, ids, bits, keys, larger = [], [], [], [], []
             for hashes in shingles(batch.column(1).to_pylist(), width):
                 set_id = set_hash(hashes)
                 sizes.append(len(hashes))
                 ids.append(set_id)
                 bits.append(parity_bits(hashes))
-                keys.append(sketcher.keys(hashes) if len(hashes) and set_id not in seen else hashes[:0])
+                own = join_keys(hashes if set_id not in seen else hashes[:0], common.value, percent)
+                keys.append(own[0])
+                larger.append(own[1])
                 seen.add(set_id)
             columns = [batch.column(0), pa.array(sizes, pa.int64()), _signed(np.array(ids, dtype=np.uint64))]
             columns += [_signed(np.ascontiguousarray(word)) for word in np.array(bits, dtype=np.uint64).reshape(-1, 8).T]
-            names = ["doc_id", "n_shingles", "set_id", *WORDS_OF_BITS, "keys", *keep]
-            yield pa.RecordBatch.from_arrays([*columns, _lists(keys), *batch.columns[2:]], names)
+            names = ["doc_id", "n_shingles", "set_id", *WORDS_OF_BITS, "keys", "larger_keys", *keep]
+            yield pa.RecordBatch.from_arrays([*columns, _lists(keys), _lists(larger), *batch.columns[2:]], names)
 
-    schema = "doc_id long, n_shingles long, set_id long, " + "".join(f"{w} long, " for w in WORDS_OF_BITS) + "keys array<long>"
+    schema = "doc_id long, n_shingles long, set_id long, " + "".join(f"{w} long, " for w in WORDS_OF_BITS) + "keys array<long>, larger_keys array<long>"
     rows = docs.select(F.col("doc_id").cast("long"), F.col(text).cast("string").alias("_text"), *keep)
     schema += "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[2:])
     return stored(spark, rows.mapInArrow(profile, schema), "shingle-profiles")
@@ -271,19 +251,21 @@ def near_groups(
     have no shingles, link with nothing and have no root; copies always link.
     """
     similarity = percent / 100
-    profiles = shingle_profiles(spark, docs, text, width, similarity, keep)
-    rows = profiles.where("size(keys) > 0").select("set_id", F.explode("keys").alias("key"))
+    profiles = shingle_profiles(spark, docs, text, width, percent, keep)
+    rows = profiles.where("size(keys) > 0").select("set_id", F.explode("keys").alias("key"), F.lit(True).alias("any_size"))
+    larger = profiles.where("size(larger_keys) > 0").select("set_id", F.explode("larger_keys").alias("key"), F.lit(False).alias("any_size"))
     by_key = Window.partitionBy("key")
-    shared = rows.withColumn("n", F.count("*").over(by_key)).withColumn("other", F.max("set_id").over(by_key))
-    shared = shared.withColumn("one", F.min("set_id").over(by_key)).where("one <> other")
-    shared = stored(spark, shared.select("key", "set_id", "n").distinct(), "shared-cells")
+    shared = rows.union(larger).withColumn("n", F.count("*").over(by_key)).withColumn("other", F.max("set_id").over(by_key))
+    shared = shared.withColumn("one", F.min("set_id").over(by_key)).withColumn("useful", F.max("any_size").over(by_key))
+    shared = shared.where("one <> other and useful")
+    shared = stored(spark, shared.select("key", "set_id", "any_size", "n").distinct(), "shared-cells")
 
     sets = profiles.where("n_shingles > 0").groupBy("set_id")
     sets = sets.agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ["n_shingles", *WORDS_OF_BITS]))
     support = shared.groupBy("set_id").agg(F.sum("n").alias("support"))
     sets = stored(spark, sets.join(support, "set_id"), "sketches")
     member = F.struct("set_id", "n_shingles", *WORDS_OF_BITS)
-    members = shared.join(sets, "set_id").select("key", "support", member.alias("x"))
+    members = shared.join(sets, "set_id").select("key", "any_size", "support", member.alias("x"))
     members = stored(spark, members, "cell-members")
     best = members.groupBy("key").agg(F.max_by("x", F.struct("support", "x.set_id")).alias("y"))
     best = stored(spark, best, "cell-centres")
@@ -298,14 +280,16 @@ def near_groups(
 
     part = components(spark, found).select(F.col("id").alias("set_id"), "root")
     placed = members.withColumn("set_id", F.col("x.set_id")).join(part, "set_id", "left")
-    placed = stored(spark, placed.select("key", "x", F.coalesce("root", "set_id").alias("part")), "cell-parts")
+    placed = stored(spark, placed.select("key", "any_size", "x", F.coalesce("root", "set_id").alias("part")), "cell-parts")
     main = best.withColumn("set_id", F.col("y.set_id")).join(part, "set_id", "left")
     main = main.select("key", F.coalesce("root", "set_id").alias("main"))
     placed = placed.join(main, "key")
-    outside = placed.where("part <> main").select("key", F.col("x").alias("y"), F.col("part").alias("q"))
-    # Two texts that are both outside meet once.
-    once = (F.col("part") == F.col("main")) | (F.col("x.set_id") < F.col("y.set_id"))
-    left = placed.join(outside, "key").where((F.col("part") != F.col("q")) & once & allowed)
+    # Pairs of which at least one is outside the main component, formed from the smaller text.
+    smaller = F.struct("x.n_shingles", "x.set_id") < F.struct("y.n_shingles", "y.set_id")
+    inside, outside = (placed.where(f"part {sign} main").select("key", F.col("x").alias("y"), F.col("part").alias("q")) for sign in ("=", "<>"))
+    near = smaller & (F.col("part") != F.col("q")) & allowed
+    left = placed.where("any_size").join(outside, "key").where(near)
+    left = left.union(placed.where("any_size and part <> main").join(inside, "key").where(near))
     found = found.union(links(_pairs(left)))
 
     part = components(spark, found).select(F.col("id").alias("set_id"), "root")

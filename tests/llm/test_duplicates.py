@@ -4,12 +4,13 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 
 from segwise.llm.components import components
 from segwise.llm.embeddings import link_vectors
 from segwise.llm.exact_dedup import build_directory, exact_duplicates
-from segwise.llm.ngram_join import near_duplicates, near_groups
+from segwise.llm.ngram_join import join_keys, near_duplicates, near_groups
 
 DOCS = "doc_id long, text string, source int"
 
@@ -69,6 +70,19 @@ def test_near_duplicates_match_brute_force(spark, texts):
     assert {i: r.n_shingles for i, r in got.items()} == {i: len(s) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("common_share", [0, 0.3, 0.6, 0.9, 1])
+def test_sets_exactly_at_the_threshold_always_have_a_key_in_common(common_share):
+    rng = np.random.default_rng(int(common_share * 10))
+    for _ in range(1500):
+        size = 4 * int(rng.integers(1, 200))  # of the union, three quarters of which both sets have
+        union = rng.integers(0, 2**64, size, dtype=np.uint64)
+        common = np.sort(rng.permutation(union)[: int(size * common_share)])
+        only_one, cut = union[: size // 4], int(rng.integers(0, size // 4 + 1))
+        sets = [np.sort(np.concatenate([union[size // 4 :], own])) for own in (only_one[:cut], only_one[cut:])]
+        smaller, larger = (join_keys(s, common, 75) for s in sorted(sets, key=len))
+        assert np.isin(smaller[0], np.concatenate(larger)).any()
+
+
 def test_near_duplicates_link_texts_that_share_a_doc_id_or_have_none(spark):
     # Made-up texts; pairs of near copies, one of each pair under the doc_id of another text.
     text = lambda start, end="": " ".join(f"w{i}" for i in range(start, start + 60)) + end
