@@ -254,11 +254,14 @@ def near_groups(
     profiles = shingle_profiles(spark, docs, text, width, percent, keep)
     rows = profiles.where("size(keys) > 0").select("set_id", F.explode("keys").alias("key"), F.lit(True).alias("any_size"))
     larger = profiles.where("size(larger_keys) > 0").select("set_id", F.explode("larger_keys").alias("key"), F.lit(False).alias("any_size"))
-    by_key = Window.partitionBy("key")
+    # Keys with the same members say the same, so they become one: near copies share dozens.
+    by_key, member = Window.partitionBy("key"), F.xxhash64("set_id", "any_size")
+    halves = [F.sum(half).over(by_key) for half in (F.shiftrightunsigned(member, 32), member.bitwiseAND(F.lit(0xFFFFFFFF)))]
     shared = rows.union(larger).withColumn("n", F.count("*").over(by_key)).withColumn("other", F.max("set_id").over(by_key))
     shared = shared.withColumn("one", F.min("set_id").over(by_key)).withColumn("useful", F.max("any_size").over(by_key))
-    shared = shared.where("one <> other and useful")
-    shared = stored(spark, shared.select("key", "set_id", "any_size", "n").distinct(), "shared-cells")
+    shared = shared.withColumn("members", F.xxhash64(*halves)).where("one <> other and useful")
+    shared = shared.groupBy(F.col("members").alias("key"), "set_id", "any_size").agg(F.sum("n").alias("n"))
+    shared = stored(spark, shared, "shared-cells")
 
     sets = profiles.where("n_shingles > 0").groupBy("set_id")
     sets = sets.agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ["n_shingles", *WORDS_OF_BITS]))
