@@ -6,10 +6,10 @@ symmetric difference, and a text of n shingles differs from one of Jaccard simil
 at most n (1-s)/s of them.  Two such bounds are used:
 
 * *Pigeonhole join.*  Texts of one size band share a cell count.  A text that fills more cells
-  than a linked text can change has a whole cell in common with every such text; equal
-  cells are join keys.
+  than a linked text can change has a whole cell in common with every such text, and as many
+  cells as can change, and one more, are sure to include it; equal cells are join keys.
 * *Hamming filter.*  A 512-bit sketch per text rejects joined pairs whose bits differ too
-  often, without a look at the sets.
+  often, and one of 8,192 bits those of long texts, without a look at the sets.
 
 Surviving pairs are verified on the full sets.  Shingles that a large share of all texts
 contain (boilerplate passages) are left out of the cells: leaving the same shingles out on
@@ -47,6 +47,8 @@ COMMON_SHARE, COMMON_TEXTS = 1 / 2000, 32
 COUNTED_TOGETHER = 4096
 #: Size of the bit set that tells which documents are worth a second look.
 MEMBER_BITS = 1 << 23
+#: Bits of the sketch that pairs are compared by before their full sets.
+LONG_SKETCH = 1 << 13
 WORDS_OF_BITS = [f"bits{i}" for i in range(8)]
 
 
@@ -66,9 +68,9 @@ def cell_keys(hashes: np.ndarray, cells: int, tag: int) -> np.ndarray:
     return mix(parity + cell[start] * np.uint64(64) + np.uint64(tag))
 
 
-def parity_bits(hashes: np.ndarray) -> np.ndarray:
-    """The 512-bit parity sketch as eight 64-bit words."""
-    flips = np.bincount((hashes & np.uint64(511)).astype(np.int64), minlength=512) & 1
+def parity_bits(hashes: np.ndarray, bits: int = 512) -> np.ndarray:
+    """The parity sketch of so many bits (a power of two) as 64-bit words."""
+    flips = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(flips.astype(np.uint8)).view(np.uint64)
 
 
@@ -88,7 +90,9 @@ def join_keys(hashes: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.
         often = common[np.minimum(np.searchsorted(common, hashes), len(common) - 1)] == hashes
     rare = hashes[~often]
     cells = [cell_keys(rare, int(CELLS_PER_SHINGLE * 2**b) + FURTHER_CELLS, b) for b in bands(size, percent)]
-    if not size or min(map(len, cells)) > size * (100 - percent) // percent:
+    changed = size * (100 - percent) // percent
+    enough, cells = min(map(len, cells)) > changed, [c[: changed + 1] for c in cells]
+    if not size or enough:
         return np.concatenate(cells), hashes[:0]
     shorter, longer = (size * (100 - percent) // whole + 1 for whole in (100 + percent, 100))
     first = mix(np.concatenate([rare, hashes[often]])[:longer] + np.uint64(1))
@@ -230,11 +234,18 @@ def verified(
                     seen.add(set_id)
                     found[set_id] = hashes
             ids = _signed(np.array(list(found), dtype=np.uint64))
-            yield pa.RecordBatch.from_arrays([ids, _lists(list(found.values()))], ["set_id", "hashes"])
+            bits_of = [parity_bits(hashes, LONG_SKETCH) for hashes in found.values()]
+            yield pa.RecordBatch.from_arrays([ids, _lists(bits_of), _lists(list(found.values()))], ["set_id", "bits", "hashes"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col(text).cast("string"), _bit("doc_id"))
-    sets = texts.mapInArrow(full_sets, "set_id long, hashes array<long>").join(wanted, "set_id", "left_semi")
-    sets = stored(spark, sets.select("set_id", "hashes").dropDuplicates(["set_id"]), "shingle-sets")
+    sets = texts.mapInArrow(full_sets, "set_id long, bits array<long>, hashes array<long>").join(wanted, "set_id", "left_semi")
+    sets = stored(spark, sets.select("set_id", "bits", F.size("hashes").alias("size"), "hashes").dropDuplicates(["set_id"]), "shingle-sets")
+    # Sketches first: they are a fraction of the sets, and most pairs below the similarity end here.
+    both = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("bits").alias("x"), F.col("size").alias("n")), "a")
+    both = both.join(sets.select(F.col("set_id").alias("b"), F.col("bits").alias("y"), F.col("size").alias("m")), "b")
+    apart = F.aggregate(F.zip_with("x", "y", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    both = both.where(apart * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)).select("a", "b")
+    pairs = stored(spark, both, "pairs-to-verify")
     both = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("hashes").alias("x")), "a")
     both = both.join(sets.select(F.col("set_id").alias("b"), F.col("hashes").alias("y")), "b")
     common = F.size(F.array_intersect("x", "y"))
