@@ -109,6 +109,12 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), _signed(flat))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few sets are in memory at once."""
+    for batch in batches:
+        yield from (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
+
+
 def common_shingles(texts: DataFrame, width: int) -> np.ndarray:
     """Hashes of the shingles that a large share of all texts contain, sorted.
 
@@ -128,7 +134,7 @@ def common_shingles(texts: DataFrame, width: int) -> np.ndarray:
             return pa.RecordBatch.from_arrays([_signed(hashes[start[often]]), pa.array(counts[often])], ["h", "n"])
 
         size = 0
-        for batch in batches:
+        for batch in small_batches(batches):
             for hashes in shingles(batch.column(0).to_pylist(), width):
                 if len(hashes):
                     held.append(hashes)
@@ -160,7 +166,7 @@ def shingle_profiles(
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, ids, bits, keys, larger = [], [], [], [], []
             for hashes in shingles(batch.column(1).to_pylist(), width):
                 set_id = set_hash(hashes)
@@ -225,7 +231,7 @@ def verified(
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
-        for batch in batches:
+        for batch in small_batches(batches):
             bit = batch.column(2).to_numpy()
             batch = batch.filter(pa.array((bits.value[bit >> 3] >> (bit & 7)) & 1 == 1))
             found = {}
