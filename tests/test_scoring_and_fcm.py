@@ -99,6 +99,25 @@ def test_fit_matches_numpy(spark):
     assert 1 / 4 <= got["fpc"] <= 1 and got["pe"] >= 0
 
 
+@pytest.mark.parametrize("m", [1.5, 1.7, 2.0, 2.5, 3.0])
+def test_previous_memberships_are_computed_only_near_the_end(monkeypatch, m):
+    x = np.random.default_rng(1).normal(size=(50, 4))
+    centers, previous = x[:3], x[3:6]
+    u, d = np_memberships(x, centers, m)
+    change = ((u - np_memberships(x, previous, m)[0]) ** 2).sum()
+    calls, memberships = [], fcm._memberships
+    monkeypatch.setattr(fcm, "_memberships", lambda *args: calls.append(args) or memberships(*args))
+    total = np.zeros(3 * 5 + 1)
+    for expected_calls in (2, 3):
+        fcm._add_sums(total, x, None, [(3, m, centers, previous, False)], limit=change / 2)
+        assert len(calls) == expected_calls
+    assert np.allclose(total[:3], 2 * (u**m).sum(0)) and np.allclose(total[3:-1], 2 * ((u**m).T @ x).ravel())
+    assert math.isclose(total[-1], change, rel_tol=1e-9)
+    scores = np.zeros(3)
+    fcm._add_sums(scores, x, None, [(3, m, centers, previous, True)], limit=0.0)
+    assert np.allclose(scores, [((u**m) * d * d).sum(), (u * u).sum(), -(u * np.log(u + 1e-10)).sum()])
+
+
 def test_objective_never_rises(spark):
     pts, feats = _features(spark, seed=5)
     start = pts[[1, 2, 3, 4]]
