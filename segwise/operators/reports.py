@@ -124,17 +124,32 @@ def customer_directory(current: DataFrame, max_date: dt.date) -> DataFrame:
     )
 
 
-def customer_page(directory: DataFrame, page: int = 1, per_page: int = 10) -> DataFrame:
-    """One page per tenant (log rows first, then id with null first) with total and page count."""
-    per_page = max(1, min(100, per_page))
-    totals = directory.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("total"))
+def _page_size(per_page: int) -> int:
+    return max(1, min(100, per_page))
+
+
+def rows_up_to_page(page: int, per_page: int) -> int:
+    """How many of a tenant's first customers the pages up to ``page`` can show."""
+    return _page_size(per_page) * max(1, page)
+
+
+def customer_page(directory: DataFrame, page: int = 1, per_page: int = 10, totals: DataFrame | None = None) -> DataFrame:
+    """One page per tenant (log rows first, then id with null first) with total and page count.
+
+    With ``totals`` (``tenant_id``, ``total``) the directory needs to hold only each tenant's first
+    ``rows_up_to_page`` customers.
+    """
+    if totals is None:
+        totals = directory.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("total"))
+    wanted = rows_up_to_page(page, per_page)
+    per_page = _page_size(per_page)
     pages = F.greatest(F.lit(1), F.ceil(F.col("total") / F.lit(per_page))).cast("int")
     # The page number is clamped into 1..pages per tenant, so it is applied after the totals are known.
     rows = top_per_group(
         directory,
         ["tenant_id"],
         [F.desc("from_log"), F.asc_nulls_first("customer_id")],
-        per_page * max(1, page),
+        wanted,
     )
     joined = rows.join(totals, "tenant_id").withColumn("pages", pages)
     current_page = F.least(F.lit(max(1, page)), F.col("pages"))

@@ -169,8 +169,16 @@ def customer_directory(spark: SparkSession, tables_dir: str, max_date: dt.date =
 
 
 def customer_page(spark: SparkSession, tables_dir: str, page: int = 1, per_page: int = 10) -> DataFrame:
-    """One page of the customer list per tenant, with totals."""
-    return reports.customer_page(customer_directory(spark, tables_dir), page, per_page)
+    """One page of the customer list per tenant, with totals.
+
+    A tenant's own scorings come first.  Where they do not fill the pages, the tenant has scored
+    fewer customers than the pages hold, so twice that many of the baseline's first customers suffice.
+    """
+    baseline = clean_baseline(spark, tables_dir).orderBy(F.asc_nulls_first("customer_id"))
+    first = baseline.limit(2 * reports.rows_up_to_page(page, per_page))
+    current = population.current_customers(latest_results(spark, tables_dir), first, _tenants(spark, tables_dir))
+    totals = _segment_totals(spark, tables_dir).groupBy("tenant_id").agg(F.sum("n").cast("bigint").alias("total"))
+    return reports.customer_page(reports.customer_directory(current, MAX_DATE), page, per_page, totals)
 
 
 def customer_search(

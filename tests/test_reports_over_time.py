@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from segwise.operators import history, tenant_reports
+from segwise.operators import history, population, reports, tenant_reports
 from segwise.operators.lrfm import lrfm_from_lines
 from segwise.plans import customers, modeling
 from segwise.plans.history import flatten_results, scoring_log
@@ -51,3 +51,23 @@ def test_monthly_history_equals_lrfm_over_the_lines_up_to_then(spark, scale):
         }
         got = {r.customer_id: (r.length, r.recency, r.frequency, r.monetary) for r in shoppers if r.snapshot_date == day}
         assert got == want
+
+
+def test_pages_equal_the_full_directory_but_copy_only_the_first_baseline_customers(spark, tmp_path, monkeypatch):
+    scored = [(1, ["b00", "b01", "b03", None]), (2, [f"b{i:02d}" for i in range(9)]), (3, ["x", "b39"])]
+    rows = [(100 * t + i, t, "batch", c, 0, "s", '{"L": 1, "R": 2, "F": 3, "M": 4}', "file", dt.datetime(2018, 1, 1), None)
+            for t, ids in scored for i, c in enumerate(ids)]
+    schema = ("result_id long, tenant_id int, batch_id string, customer_id string, cluster int, segment string, lrfm string, "
+              "source string, created_at timestamp_ntz, transaction_date date")
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/scoring_log.parquet")
+    base = [(f"b{i:02d}", "1", "2", "3", "4", 0, "s", "p", "r", None, None) for i in reversed(range(40))]
+    spark.createDataFrame(base, customers.BASELINE_SCHEMA).write.parquet(f"{tmp_path}/baseline_snapshot.parquet")
+
+    directory = customers.customer_directory(spark, str(tmp_path))
+    pages = [(1, 3), (2, 3), (3, 3), (99, 3), (1, 10)]
+    want = [reports.customer_page(directory, *page).collect() for page in pages]
+    copied, current_customers = [], population.current_customers
+    monkeypatch.setattr(population, "current_customers", lambda log, base, tenants: copied.append(base.count()) or current_customers(log, base, tenants))
+    for page, rows in zip(pages, want):
+        assert sorted(customers.customer_page(spark, str(tmp_path), *page).collect()) == sorted(rows)
+    assert copied == [6, 12, 18, 40, 20]
