@@ -36,6 +36,7 @@ def start_upload_scoring(
         batch = batch.select(fields)
         split = _seen_before(spark, batch, f"{log_path}/arrived", run_id)
         if not split.isEmpty():
+            split = stored(spark, split, "split-uploads")
             whole = spark.read.schema(source_schema).parquet(source_dir).select(fields)
             batch = batch.join(split, "source_file", "left_anti").unionByName(whole.join(split, "source_file", "left_semi"))
         append_results(segment_uploads(batch, model), log_path, run_id)
@@ -53,4 +54,4 @@ def _seen_before(spark: SparkSession, batch: DataFrame, arrivals: str, run_id: s
     batch.select("source_file", F.lit(run_id).alias("run_id")).distinct().write.mode("append").parquet(arrivals)
     known = spark.read.schema("source_file string, run_id string").parquet(arrivals)
     before = known.where(F.col("run_id") != run_id).select("source_file").distinct()
-    return stored(spark, known.where(F.col("run_id") == run_id).select("source_file").join(before, "source_file", "left_semi"), "split-uploads")
+    return known.where(F.col("run_id") == run_id).select("source_file").join(before, "source_file", "left_semi")
