@@ -1,7 +1,8 @@
 """Byte-level BPE: texts to token ids and back, with the vocabulary of a tokenizer file.
 
 Encoding a word starts from its bytes and always applies the learned merge of lowest rank,
-leftmost first.  Candidate merges wait in a priority queue over a doubly linked list of
+leftmost first.  In short words, nearly all there are, the next merge is looked for in a plain
+list.  In long ones candidate merges wait in a priority queue over a doubly linked list of
 symbols; an entry whose symbols have meanwhile been merged away is stale and skipped, so a
 word of n bytes costs O(n log n).  Decoding concatenates the vocabulary's strings.
 """
@@ -14,6 +15,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,10 @@ WORD = regex.compile(
 )
 #: Where a plain space has white space beside it, pieces between spaces are not independent.
 WIDE_SPACE = regex.compile(r" \p{White_Space}|\p{White_Space} | $")
+#: Longest words, in bytes, whose merges are looked for in a list.
+SHORT_WORD = 48
 #: Distinct pieces of text whose ids each Python worker remembers.
-REMEMBERED = 1 << 16
+REMEMBERED = 1 << 17
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
 
@@ -60,16 +64,37 @@ class ByteBpe:
         for rank, pair in enumerate(spec["model"]["merges"]):
             left, right = pair if isinstance(pair, list) else pair.split(" ")
             self.merges[vocab[left], vocab[right]] = (rank, vocab[left + right])
+        # For the list of a short word: rank and merged token in one number, the lowest rank first.
+        self.ranked = {pair: rank << 32 | merged for pair, (rank, merged) in self.merges.items()}
+        self.names = {i: str(i) for i in self.strings}
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens") or []}
         self.strings |= {i: content.encode() for content, i in self.special.items()}
         marks = sorted(self.special, key=len, reverse=True)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, marks)) + ")") if marks else None
-        self.merge = lru_cache(REMEMBERED)(self._merge)
-        self.piece = lru_cache(REMEMBERED // 2)(self._piece)
+        self.merge = lru_cache(REMEMBERED // 2)(self._merge)
+        self.piece = lru_cache(REMEMBERED)(self._piece)
 
     def _merge(self, word: str) -> tuple[int, ...]:
         """Token ids of one word."""
-        ids = [self.byte_ids[b] for b in word.encode("utf-8")]
+        data = word.encode("utf-8")
+        return self.merge_short(data) if len(data) <= SHORT_WORD else self.merge_long(data)
+
+    def merge_short(self, data: bytes) -> tuple[int, ...]:
+        byte_ids, ranked, never = self.byte_ids, self.ranked.get, 1 << 62
+        ids = [byte_ids[b] for b in data]
+        waiting = [*map(ranked, zip(ids, ids[1:]), repeat(never))]
+        while waiting and (first := min(waiting)) != never:
+            i = waiting.index(first)
+            ids[i] = merged = first & 0xFFFFFFFF
+            del ids[i + 1], waiting[i]
+            if i:
+                waiting[i - 1] = ranked((ids[i - 1], merged), never)
+            if i < len(waiting):
+                waiting[i] = ranked((merged, ids[i + 1]), never)
+        return tuple(ids)
+
+    def merge_long(self, data: bytes) -> tuple[int, ...]:
+        ids = [self.byte_ids[b] for b in data]
         n, merges, push, pop = len(ids), self.merges, heapq.heappush, heapq.heappop
         # Waiting merges, lowest rank first, then leftmost: the rank above the left symbol's position.
         bits = n.bit_length()
@@ -101,7 +126,7 @@ class ByteBpe:
 
     def _piece(self, text: str) -> tuple[int, str, bytes]:
         ids = [i for word in WORD.findall(text) for i in self.merge(word)]
-        return len(ids), ",".join(map(str, ids)), self.decode_bytes(ids)
+        return len(ids), ",".join([self.names[i] for i in ids]), self.decode_bytes(ids)
 
     def pieces(self, text: str) -> list[tuple[int, str, bytes]]:
         """For each piece of the text in order: its token count, ids joined by commas, and decoded bytes."""
