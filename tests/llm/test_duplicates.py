@@ -10,6 +10,7 @@ import pytest
 from segwise.llm.components import components
 from segwise.llm.embeddings import link_vectors
 from segwise.llm.exact_dedup import build_directory, exact_duplicates
+from segwise.llm import ngram_join
 from segwise.llm.ngram_join import join_keys, near_duplicates, near_groups
 
 DOCS = "doc_id long, text string, source int"
@@ -83,6 +84,31 @@ def test_sets_exactly_at_the_threshold_always_have_a_key_in_common(common_share)
         assert np.isin(smaller[0], np.concatenate(larger)).any()
 
 
+def test_a_quarter_of_a_set_and_one_more_are_its_keys():
+    rng = np.random.default_rng(3)
+    for size in (1, 3, 4, 97, 500, 1000):
+        hashes = np.sort(rng.integers(0, 2**64, size, dtype=np.uint64))
+        assert sum(map(len, join_keys(hashes, hashes[:0], 75))) == size // 4 + 1
+
+
+def test_only_a_few_pairs_of_a_crowd_below_the_threshold_are_looked_at_in_full(spark, monkeypatch):
+    # Made-up near copies of one text, each with three other words changed; most pairs are just below the threshold.
+    rng, copies = random.Random(5), {}
+    for i in range(120):
+        words = [f"w{k}" for k in range(150)]
+        for k in rng.sample(range(150), 3):
+            words[k] = f"x{i}-{k}"
+        copies[i] = " ".join(words)
+    sets = {i: shingle_set(t) for i, t in copies.items()}
+    near = [(a, b) for a in copies for b in copies if a < b and len(sets[a] & sets[b]) >= 0.74 * len(sets[a] | sets[b])]
+    links = [(a, b) for a, b in near if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    looked_at, verified = [], ngram_join.verified
+    monkeypatch.setattr(ngram_join, "verified", lambda *args: looked_at.append(args[-1].count()) or verified(*args))
+    docs = spark.createDataFrame([(i, t, 0) for i, t in copies.items()], DOCS)
+    assert {r.doc_id: r.component_id for r in near_duplicates(spark, docs).collect()} == union_find(copies, links)
+    assert looked_at[-1] <= len(near)
+
+
 def test_near_duplicates_link_texts_that_share_a_doc_id_or_have_none(spark):
     # Made-up texts; pairs of near copies, one of each pair under the doc_id of another text.
     text = lambda start, end="": " ".join(f"w{i}" for i in range(start, start + 60)) + end
