@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from segwise.llm.components import components
 from segwise.llm.embeddings import link_vectors
@@ -109,6 +110,25 @@ def test_only_a_few_pairs_of_a_crowd_below_the_threshold_are_looked_at_in_full(s
     assert looked_at[-1] <= len(near)
 
 
+def test_long_texts_that_share_a_passage_are_not_all_compared_in_pairs(spark, monkeypatch):
+    # Made-up texts of 1,500 words, 30 of which are the same passage.
+    passage = [f"w{k}" for k in range(30)]
+    docs = [(i, " ".join(passage + [f"x{i}-{k}" for k in range(1470)]), 0) for i in range(30)]
+    looked_at, verified = [], ngram_join.verified
+    monkeypatch.setattr(ngram_join, "verified", lambda *args: looked_at.append(args[-1].count()) or verified(*args))
+    found = near_duplicates(spark, spark.createDataFrame(docs, DOCS)).collect()
+    assert all(r.component_id == r.doc_id for r in found) and len(found) == len(docs)
+    assert sum(looked_at) <= 4 * len(docs)
+
+
+def test_a_long_sketch_folds_to_the_shorter_ones(spark):
+    hashes = np.random.default_rng(8).integers(0, 2**64, 700, dtype=np.uint64)
+    sketch = spark.createDataFrame([(ngram_join.long_sketch(hashes).view(np.int64).tolist(),)], "sketch array<long>")
+    for words in (8, 32, 128):
+        folded = sketch.select(ngram_join.folded(F.col("sketch"), F.lit(words))).first()[0]
+        assert folded == ngram_join.parity_bits(hashes, 64 * words).view(np.int64).tolist()
+
+
 def test_near_duplicates_link_texts_that_share_a_doc_id_or_have_none(spark):
     # Made-up texts; pairs of near copies, one of each pair under the doc_id of another text.
     text = lambda start, end="": " ".join(f"w{i}" for i in range(start, start + 60)) + end
