@@ -125,6 +125,26 @@ def test_objective_never_rises(spark):
     assert all(b <= a + 1e-9 for a, b in zip(objectives, objectives[1:]))
 
 
+@pytest.mark.parametrize("c, m", [(5, 1.5), (6, 2.0)])
+def test_extrapolated_fits_end_at_the_same_objective_in_fewer_steps(monkeypatch, c, m):
+    x = np.random.default_rng(11).normal(size=(3000, 4)) * (4, 2, 1, 1)
+
+    class Rows:
+        count = staticmethod(lambda: len(x))
+
+    def run_pass(feats, specs, limit):
+        total = np.zeros(sum(fcm._layout(c, measure) for c, _, _, _, measure in specs))
+        fcm._add_sums(total, x, None, specs, limit)
+        return total
+
+    monkeypatch.setattr(fcm, "_run_pass", run_pass)
+    plain, fast = (fcm._Candidate(key=0, c=c, m=m, centers=x[:c], previous=x[:c], extrapolate=e) for e in (False, True))
+    fcm._advance(Rows, [plain, fast], 1e-5, 3000, False)
+    assert plain.converged and fast.converged
+    assert math.isclose(plain.result["objective"], fast.result["objective"], rel_tol=1e-6)
+    assert fast.steps * 2 < plain.steps
+
+
 def test_grid_is_seeded_and_validity_is_bounded(spark):
     _, feats = _features(spark, n=200, seed=7)
     a = fcm.fcm_grid(feats, cs=[2, 3], ms=[1.5, 2.0], maxiter=100)
