@@ -13,6 +13,7 @@ from segwise.llm.embeddings import link_vectors
 from segwise.llm.exact_dedup import build_directory, exact_duplicates
 from segwise.llm import ngram_join
 from segwise.llm.ngram_join import join_keys, near_duplicates, near_groups
+from segwise.session import stored
 
 DOCS = "doc_id long, text string, source int"
 
@@ -172,12 +173,22 @@ def test_empty_tables_give_no_rows(spark):
 
 def test_components_of_a_path_a_star_and_a_circle(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(201, 202), (202, 203), (203, 201), (300, 300)]
-    found = {r.id: r.root for r in components(spark, spark.createDataFrame(links, "a long, b long")).collect()}
     want = union_find({i for link in links for i in link}, links)
-    for a in found:
-        for b in found:
-            assert (found[a] == found[b]) == (want[a] == want[b])
-    assert 300 not in found
+    table = spark.createDataFrame([*links, (None, 1), (2, None)], "a long, b long")
+    for few in (0, 20, 1000):
+        found = {r.id: r.root for r in components(spark, table, few).collect()}
+        for a in found:
+            for b in found:
+                assert (found[a] == found[b]) == (want[a] == want[b])
+        assert set(found) == set(want) - {300}
+
+
+def test_components_of_few_links_take_no_rounds(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr("segwise.llm.components.stored", lambda spark, df, name: written.append(name) or stored(spark, df, name))
+    links = spark.range(500).selectExpr("id as a", "id + 1 as b")
+    assert components(spark, links).select("root").distinct().count() == 1
+    assert written == ["links", "components"]
 
 
 def test_vector_links_match_brute_force_with_odd_rows(spark):
