@@ -38,13 +38,15 @@ def segment_batches(raw: DataFrame, model: SegmentationModel, source: str) -> Da
 
     ``raw`` holds ``source_file, tenant_id, uploaded_at`` and the four canonical
     text columns.  One aggregation gives LRFM and the last transaction date (over
-    the uncleaned rows) per file and customer.
+    the uncleaned rows) per file and customer; it runs at once and is written, so
+    that ``raw`` is read a single time.
     """
     per = lrfm_from_raw(
         raw,
         keys=["source_file"],
         carry={"tenant_id": "min", "uploaded_at": "min"},
         with_last_date=True,
+        store_totals=True,
     )
     scored = score(per, model)
     return scored.select(

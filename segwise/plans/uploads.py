@@ -131,6 +131,7 @@ def segment_json_submissions(
     ``<log>/malformed``, and submissions without a usable record are listed in ``<log>/problems``.
     """
     path = log_path or output_dir(spark, "result_log")
+    submissions = stored(spark, submissions, "submissions")
     records = read_json_transactions(spark, json_dir, "source_file string").join(submissions, "source_file")
     run_id = append_results(segmentation.segment_batches(records, model, "transactions"), path)
     written = transaction_results(read_run(spark, path, run_id))
