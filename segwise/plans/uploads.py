score_all_sources: look for batches without results by name, not by row

Symptom: To find files that left no result, every uploaded row was shuffled by its file's name and compared with every result row; a large file landed in one task.
Evidence: On the hot-key input the largest task of that join read 9,842 of 115,893 rows, the median task 298.
Fix: Both sides are reduced to distinct names before they are compared.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3209 -> 2434 s, shuffle 3.44 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 4.47 GB, longest task 58 -> 49 s, peak JVM execution memory of a task 857 -> 646 MB; at 6 GB of input CPU 14058 -> 10010 s, shuffle 20.72 -> 23.65 GB, spill 1.02 -> 1.20 GB, read 29.93 -> 27.71 GB, longest task 113 -> 97 s, peak JVM execution memory of a task 1917 -> 1678 MB; with hot keys, at 1 GB of input CPU 2338 -> 2108 s, shuffle 3.05 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 4.30 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 857 -> 579 MB.

@@ -142,8 +142,9 @@ def segment_json_submissions(
 
 def _without_results(names: DataFrame, written: DataFrame) -> DataFrame:
     """The named batches that have no scored row, with that as their problem."""
-    scored = written.select(F.col("batch_id").alias("source_file"))
-    return names.join(scored, "source_file", "left_anti").distinct().withColumn("problem", F.lit("no usable record"))
+    # Names are compared once each, not once per row, however many rows a batch has.
+    scored = written.select(F.col("batch_id").alias("source_file")).distinct()
+    return names.distinct().join(scored, "source_file", "left_anti").withColumn("problem", F.lit("no usable record"))
 
 
 def _report(problems: DataFrame, log_path: str, run_id: str) -> None:
