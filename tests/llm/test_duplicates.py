@@ -143,6 +143,23 @@ def test_near_duplicates_link_texts_that_share_a_doc_id_or_have_none(spark):
     assert len(set.union(*roots.values())) == len(roots)
 
 
+def test_texts_of_one_key_are_not_gathered_in_one_task(spark, monkeypatch):
+    # Made-up texts: one large group of near copies that meet under the same keys.
+    base = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(i, f"{base} end{i}", 0) for i in range(80)] + [(99, None, 0)], DOCS)
+    plans = {}
+
+    def noted(spark, df, name):
+        plans.setdefault(name, []).append(df._jdf.queryExecution().optimizedPlan().toString())
+        return stored(spark, df, name)
+
+    monkeypatch.setattr(ngram_join, "stored", noted)
+    roots = {r.doc_id: r.root for r in near_groups(spark, docs).collect()}
+    assert roots.pop(99) is None and len(roots) == 80 and len(set(roots.values())) == 1
+    assert not any("Window" in plan for plan in plans["key-members"] + plans["key-centres"])
+    assert all("RepartitionByExpression [set_id" in plan for plan in plans["key-sketches"])
+
+
 def test_exact_duplicates_match_brute_force_over_split_buckets(spark, texts):
     groups = {}
     for i, t in texts.items():
